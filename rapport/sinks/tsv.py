@@ -63,6 +63,8 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     reader = spark.read.schema(schema)
     for key, value in _OPTIONS.items():
         reader = reader.option(key, value)
-    # Reading, an empty quoted field is the empty string.
-    reader = reader.option("emptyValue", "")
+    # Reading, an empty quoted field is the empty string, and a quoted value
+    # may span lines.  A file is then read by one task; files are written one
+    # per task, so their size is bounded by a task's output.
+    reader = reader.option("emptyValue", "").option("multiLine", "true")
     return reader.csv(path)
