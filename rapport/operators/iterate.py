@@ -30,14 +30,15 @@ class RoundKeeper:
 
     Every round's state is cached (memory, spilling to disk), and every
     ``every`` rounds it is also checkpointed to the shared folder, which cuts
-    the lineage: a lost executor then replays at most ``every`` rounds.  The
-    previous round's cache is released once the new state is in place.
+    the lineage: a lost executor then replays at most ``every`` rounds.  Two
+    generations stay cached, so comparing a round with the one before it
+    never recomputes the older one; older caches are released.
     """
 
-    def __init__(self, every: int = 5):
+    def __init__(self, every: int = 4):
         self.every = every
         self.round = 0
-        self._cached: DataFrame | None = None
+        self._cached: list[DataFrame] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.round += 1
@@ -45,12 +46,12 @@ class RoundKeeper:
             kept = materialize(df)
         else:
             kept = df.persist()
-        if self._cached is not None:
-            self._cached.unpersist()
-        self._cached = kept if self.round % self.every != 0 else None
+            self._cached.append(kept)
+        while len(self._cached) > 2:
+            self._cached.pop(0).unpersist()
         return kept
 
     def release(self) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-            self._cached = None
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []

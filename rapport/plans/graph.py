@@ -43,7 +43,12 @@ def connected_components(friendships: DataFrame) -> DataFrame:
         parents = stepped.select(F.col("v").alias("label"), F.col("label").alias("grand"))
         jumped = stepped.join(parents, "label").select("v", F.col("grand").alias("label"))
         jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
+        # A full aggregate (not a limit) so the round's cache is built completely.
+        changed = (
+            jumped.join(labels.withColumnRenamed("label", "old"), "v")
+            .agg(F.count_if(F.col("label") != F.col("old")))
+            .first()[0]
+        )
         labels = jumped
         if changed == 0:
             break
@@ -53,7 +58,7 @@ def connected_components(friendships: DataFrame) -> DataFrame:
 # PageRank
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, check_every: int = 4) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, check_every: int = 1) -> DataFrame:
     """Stationary PageRank with damping 0.85 and dangling mass spread evenly.
 
     ``vertices`` has ``v``; ``edges`` has ``src``, ``dst`` and a positive
@@ -223,7 +228,7 @@ def k_core_number(friendships: DataFrame) -> DataFrame:
             "v", F.least("core", F.coalesce("h", F.lit(0))).alias("core"), F.col("core").alias("old")
         )
         nxt = materialize(nxt)
-        changed = nxt.where(F.col("core") != F.col("old")).limit(1).count()
+        changed = nxt.agg(F.count_if(F.col("core") != F.col("old"))).first()[0]
         core = nxt.drop("old")
         if changed == 0:
             break

@@ -7,7 +7,8 @@ from functools import partial
 
 import pytest
 
-from rapport.jobs import core, ingest, reports
+from rapport.jobs import core, ingest, maintenance, network, reports, sequences
+from rapport.streaming import jobs as streaming
 from rapport.plans import reference_sql, sql_names
 from tests.compare import assert_same, duck_views
 
@@ -33,7 +34,10 @@ JOBS = {
 def job_for(name):
     if name in JOBS:
         return JOBS[name]
-    return getattr(reports, name)
+    for module in (reports, network, sequences, maintenance, streaming):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sql_names())
