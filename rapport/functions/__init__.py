@@ -13,3 +13,15 @@ from rapport.functions.parse import (
     parse_int,
     salvage_timestamp,
 )
+
+__all__ = [
+    "access_type_key",
+    "blank_to_null",
+    "country_key",
+    "label_key",
+    "name_key",
+    "parse_iso_date",
+    "parse_int",
+    "parse_long",
+    "salvage_timestamp",
+]

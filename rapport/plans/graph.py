@@ -58,7 +58,7 @@ def connected_components(friendships: DataFrame) -> DataFrame:
 # PageRank
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, check_every: int = 1) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, checkpoint_every: int = 4) -> DataFrame:
     """Stationary PageRank with damping 0.85 and dangling mass spread evenly.
 
     ``vertices`` has ``v``; ``edges`` has ``src``, ``dst`` and a positive
@@ -71,7 +71,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, che
     left is at most about ``tolerance * 0.85 / 0.15`` (under 0.3% of each
     rank at the default).  Rounds are chained lazily with each state cached;
     D is a scalar subquery inside the round, and convergence is checked (and
-    the state checkpointed) every ``check_every`` rounds.
+    the state is checkpointed every ``checkpoint_every`` rounds; each round's
+    convergence aggregate is the job that fills its cache.
     """
     spark = vertices.sparkSession
     n = vertices.count()
@@ -86,7 +87,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, che
             "v", F.col("out_w").isNull().alias("dangling"), F.lit(1.0 / n).alias("rank")
         )
     )
-    keeper = RoundKeeper(every=check_every)
+    keeper = RoundKeeper(every=checkpoint_every)
     while True:
         dangling_mass = state.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         inflow = (
@@ -103,10 +104,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, che
         )
         nxt = keeper.keep(nxt)
         state = nxt.drop("old")
-        if keeper.round % check_every == 0:
-            delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            if delta is None or delta <= tolerance:
-                break
+        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
+        if delta is None or delta <= tolerance:
+            break
     keeper.release()
     return state.select(F.col("v").alias("person_id"), "rank")
 
