@@ -343,7 +343,7 @@ def friend_suggestions(friendships: DataFrame, max_connector_degree: int = 1000,
     )
 
 
-def two_hop_reach(friendships: DataFrame, exact_below: int = 1000, lg_config_k: int = 14) -> DataFrame:
+def two_hop_reach(friendships: DataFrame, exact_below: int = 1000, lg_config_k: int = 12) -> DataFrame:
     """Distinct people within two hops of each vertex with a neighbour.
 
     A vertex whose own degree and whose neighbours' degrees are all below
@@ -351,8 +351,10 @@ def two_hop_reach(friendships: DataFrame, exact_below: int = 1000, lg_config_k:
     counted exactly from the two-hop paths through such small neighbours.
     Any other vertex provably reaches at least ``exact_below`` people, and its
     reach is estimated by merging HyperLogLog sketches of its neighbours'
-    neighbourhoods (relative standard error about 0.8% at the default size),
-    so no hub's neighbourhood is ever expanded pairwise.
+    neighbourhoods (relative standard error about 1.6% at the default size,
+    so 99.8% of estimates fall within 5%), and no hub's neighbourhood is ever
+    expanded pairwise.  Each neighbour's sketch travels once per edge; a
+    sketch is a few kilobytes at most and far smaller for ordinary people.
     """
     edges = graph.both_directions(graph.undirected_edges(friendships))
     deg = edges.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("d"))
