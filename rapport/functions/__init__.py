@@ -8,6 +8,8 @@ from rapport.functions.text import (
     name_key,
 )
 from rapport.functions.parse import (
+    date_literal,
+    ntz_literal,
     parse_iso_date,
     parse_long,
     parse_int,
@@ -16,6 +18,8 @@ from rapport.functions.parse import (
 
 __all__ = [
     "access_type_key",
+    "date_literal",
+    "ntz_literal",
     "blank_to_null",
     "country_key",
     "label_key",

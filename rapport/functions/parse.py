@@ -53,3 +53,21 @@ def salvage_timestamp(c: str | Column) -> Column:
     full = F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
     day = parse_iso_date(F.substring(t, 1, 10))
     return F.coalesce(full, day.cast("timestamp_ntz"))
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp constant from a date, datetime or ISO text, independent of any time zone.
+
+    ``F.lit`` of a Python datetime goes through zoned timestamps; going
+    through ISO text keeps the wall-clock value exactly.
+    """
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def date_literal(value) -> Column:
+    """A date constant from a date, datetime or ISO text."""
+    if hasattr(value, "isoformat"):
+        value = value.isoformat()[:10]
+    return F.lit(str(value)[:10]).cast("date")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rapport.functions import ntz_literal
 from rapport.operators.profiles import PROFILE_FIELDS, one_profile_per_person
 from rapport.operators.sequence import ordered_scan
 
@@ -57,7 +58,7 @@ def profile_history(profiles: DataFrame, changes: DataFrame, snapshot_time: str
     snap = snapshot(profiles).select(
         "person_id",
         F.lit(0).alias("kind"),
-        F.lit(snapshot_time).cast("timestamp_ntz").alias("at"),
+        ntz_literal(snapshot_time).alias("at"),
         F.lit(None).cast("bigint").alias("change_id"),
         F.lit(1).alias("opens"),
         *PROFILE_FIELDS,

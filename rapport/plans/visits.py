@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rapport.functions import access_type_key
+from rapport.functions import access_type_key, date_literal, ntz_literal
 from rapport.operators.graph import pair_directions
 from rapport.operators.profiles import one_profile_per_person
 from rapport.operators.ranking import above_mean
@@ -65,7 +65,7 @@ def access_pairs(access_logs: DataFrame) -> DataFrame:
 
 
 def _cutoff(as_of: dt.date | str | None, days: int) -> Column:
-    base = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    base = F.current_date() if as_of is None else date_literal(as_of)
     return F.date_sub(base, days).cast("timestamp_ntz")
 
 
@@ -155,7 +155,7 @@ def lapsed_visitors(access_logs: DataFrame, as_of: dt.datetime | str) -> DataFra
     Windows are ``[as_of - 28d, as_of - 14d)`` and ``[as_of - 14d, as_of)``;
     one aggregation per visitor over the four weeks decides both.
     """
-    end = F.lit(as_of).cast("timestamp_ntz")
+    end = ntz_literal(as_of)
     recent_start = end - F.expr("INTERVAL 14 DAYS")
     prior_start = end - F.expr("INTERVAL 28 DAYS")
     t = F.col("access_time")
@@ -175,7 +175,7 @@ def weekly_retention_cohorts(access_logs: DataFrame, start: str = "2026-01-01",
     """
     t = F.col("access_time")
     weeks = (
-        access_logs.where((t >= F.lit(start).cast("timestamp_ntz")) & (t < F.lit(end).cast("timestamp_ntz")))
+        access_logs.where((t >= ntz_literal(start)) & (t < ntz_literal(end)))
         .select("by_who", F.to_date(F.date_trunc("week", t)).alias("week"))
         .distinct()
     )

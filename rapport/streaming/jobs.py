@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rapport.functions import ntz_literal
 from rapport.jobs import output_dir
 from rapport.operators.ranking import top_k_per_group
 from rapport.plans import history as hp
@@ -25,6 +26,11 @@ from rapport.sources import tables
 from rapport.streaming.io import read_latest, run_to_end, stream_table, write_updates
 
 
+def _wall_clock(instant):
+    """Decode an instant made by ``timestamp_micros(micros(t))`` back to the zoneless ``t``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), ntz_literal("1970-01-01 00:00:00"))
+
+
 def _checkpoint(base: str) -> str:
     return f"{base}/_checkpoint"
 
@@ -94,11 +100,13 @@ def stream_hourly_page_visits_watermarked(
     """
     base = output_dir(spark, "stream_hourly_watermarked", out)
     plausible = F.col("access_time") <= F.col("received_at") + F.expr(f"INTERVAL {max_clock_skew}")
-    # Watermarks need a zoned timestamp; the session time zone maps it back exactly.
+    # Watermarks need a zoned timestamp: the wall-clock time is encoded as the
+    # instant with the same epoch microseconds, and window bounds are decoded
+    # the same way, so no time zone (or daylight-saving gap) is involved.
     visits = (
         stream_table(spark, root, "access_logs")
         .where(F.col("access_time").isNotNull() & plausible)
-        .withColumn("event_time", F.col("access_time").cast("timestamp"))
+        .withColumn("event_time", F.timestamp_micros(sq.micros("access_time")))
         .withWatermark("event_time", delay)
         .dropDuplicatesWithinWatermark(["access_id"])
     )
@@ -106,8 +114,8 @@ def stream_hourly_page_visits_watermarked(
         F.count(F.lit(1)).alias("visits")
     ).select(
         "what_page",
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+        _wall_clock(F.col("w.start")).alias("window_start"),
+        _wall_clock(F.col("w.end")).alias("window_end"),
         "visits",
     )
     result = _upsert_aggregate(spark, hourly, base, ["what_page", "window_start"])

@@ -97,3 +97,27 @@ def test_partial_aggregation_before_shuffle(t):
     visits, _, listings = t
     for df in (vp.visitor_stats(visits), fp.friend_degree(listings), vp.page_visits_by_type(visits)):
         assert "partial_count" in physical_plan(df)
+
+
+def test_time_reports_do_not_depend_on_session_time_zone(spark, tables_root):
+    from rapport.plans import sequences as sq
+    from tests.compare import bag
+
+    visits = tables.access_logs(spark, tables_root)
+
+    def run():
+        return [
+            bag(vp.lapsed_visitors(visits, dt.datetime(2026, 7, 1)).collect()),
+            bag(vp.daily_active_visitors(visits).collect()),
+            bag(vp.weekly_retention_cohorts(visits).collect()),
+            bag(sq.visitor_inter_visit_gaps(visits).collect()),
+        ]
+
+    before = run()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
