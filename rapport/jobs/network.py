@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rapport.plans import graph as gp
+from rapport.plans import similarity
 from rapport.sources import tables
 
 
@@ -61,3 +62,8 @@ def friend_suggestions(spark: SparkSession, root: str) -> DataFrame:
 def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
     """People within two hops of each person (estimated above 1,000)."""
     return gp.two_hop_reach(tables.friendships(spark, root))
+
+
+def similar_people_minhash(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each person's ten most similar people by friend-set Jaccard similarity (MinHash estimates)."""
+    return similarity.similar_people_minhash(tables.friendships(spark, root), k)
