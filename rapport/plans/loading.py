@@ -15,18 +15,16 @@ from rapport.schemas import ACCESS_LOGS
 VISIT_COLUMNS = [f.name for f in ACCESS_LOGS.fields]
 
 
-def store_by_visit_date(visits: DataFrame, path: str, files_per_date: int = 4) -> None:
+def store_by_visit_date(visits: DataFrame, path: str) -> None:
     """Store distinct visits partitioned by the date of ``access_time`` (NULL times in a NULL partition).
 
     Only the dates present in ``visits`` are replaced, so rewriting the same
-    input leaves the table as it was.  Rows are spread over
-    ``files_per_date`` writers per date by a hash of the visit id, so a busy
-    date is written by several tasks and a quiet one does not become many
-    tiny files.
+    input leaves the table as it was.  A rebalance on the date lets adaptive
+    execution size the writers from the data: a quiet date becomes one file,
+    a busy date is split into several by size.
     """
     dated = visits.dropDuplicates(["access_id"]).withColumn("visit_date", F.to_date("access_time"))
-    spread = dated.repartition(F.col("visit_date"), F.pmod(F.xxhash64("access_id"), F.lit(files_per_date)))
-    overwrite_partitions(spread, path, "visit_date")
+    overwrite_partitions(dated.hint("rebalance", "visit_date"), path, "visit_date")
 
 
 def _ledger(path: str) -> str:
@@ -50,7 +48,6 @@ def load_arrival_days(
     path: str,
     days: list[dt.date] | None = None,
     days_per_job: int = 92,
-    files_per_day: int = 4,
 ) -> list[dt.date]:
     """Load visits into the table at ``path`` by arrival day, in date order; returns the days loaded.
 
@@ -72,14 +69,14 @@ def load_arrival_days(
     loaded: list[dt.date] = []
     for start in range(0, len(pending), days_per_job):
         chunk = pending[start : start + days_per_job]
-        _load_chunk(spark, visits, path, chunk, files_per_day)
+        _load_chunk(spark, visits, path, chunk)
         for d in chunk:
             write_text(spark, f"{_ledger(path)}/d={d.isoformat()}", "")
         loaded.extend(chunk)
     return loaded
 
 
-def _load_chunk(spark: SparkSession, visits: DataFrame, path: str, chunk: list[dt.date], files_per_day: int) -> None:
+def _load_chunk(spark: SparkSession, visits: DataFrame, path: str, chunk: list[dt.date]) -> None:
     day = F.to_date("received_at")
     batch = (
         visits.where(day.isin(chunk))
@@ -96,10 +93,8 @@ def _load_chunk(spark: SparkSession, visits: DataFrame, path: str, chunk: list[d
         seen = seen.unionByName(stored)
     first_day = seen.groupBy("access_id").agg(F.min("arrival_date").alias("first_day"))
     kept = batch.join(first_day, "access_id").where(F.col("arrival_date") == F.col("first_day"))
-    spread = kept.select(*VISIT_COLUMNS, "arrival_date").repartition(
-        F.col("arrival_date"), F.pmod(F.xxhash64("access_id"), F.lit(files_per_day))
-    )
-    overwrite_partitions(spread, path, "arrival_date")
+    # Rebalanced on the day: adaptive execution picks one writer per quiet day and several for a busy one.
+    overwrite_partitions(kept.select(*VISIT_COLUMNS, "arrival_date").hint("rebalance", "arrival_date"), path, "arrival_date")
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:

@@ -152,17 +152,23 @@ def stream_late_arrivals(spark: SparkSession, root: str, out: str | None = None)
 def stream_sliding_top_pages(spark: SparkSession, root: str, out: str | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` pages of every 24-hour window sliding by one hour.
 
-    The stream keeps distinct-visit counts per page and sliding window in
-    state and upserts them; ranking runs over the stored counts, with a
-    partial group limit before its shuffle.
+    Every visit lies in exactly one hour, so the stream keeps only distinct
+    visits per page and hour in state (a 24th of what per-window state would
+    hold) and upserts them.  A window's count is the sum of its 24 hourly
+    counts; ranking runs over those sums with a partial group limit before
+    its shuffle.
     """
     base = output_dir(spark, "stream_sliding", out)
     visits = stream_table(spark, root, "access_logs").where(F.col("access_time").isNotNull()).dropDuplicates(["access_id"])
-    counts = visits.groupBy(F.window("access_time", "24 hours", "1 hour").alias("w"), "what_page").agg(
-        F.count(F.lit(1)).alias("visits")
-    ).select(F.col("w.start").alias("window_start"), "what_page", "visits")
-    stored = _upsert_aggregate(spark, counts, base, ["window_start", "what_page"])
-    top = top_k_per_group(stored, ["window_start"], [F.desc("visits"), F.asc("what_page")], k)
+    hourly = _upsert_aggregate(spark, _hourly(visits), base, ["what_page", "window_start"])
+    spread = hourly.select(
+        "what_page",
+        F.explode(F.sequence(F.lit(0), F.lit(23))).alias("back"),
+        F.col("window_start").alias("hour"),
+        "visits",
+    ).select("what_page", F.timestamp_add("HOUR", -F.col("back"), F.col("hour")).alias("window_start"), "visits")
+    counts = spread.groupBy("window_start", "what_page").agg(F.sum("visits").alias("visits"))
+    top = top_k_per_group(counts, ["window_start"], [F.desc("visits"), F.asc("what_page")], k)
     return top.select("window_start", F.col("rank").cast("int").alias("rank"), "what_page", "visits")
 
 
