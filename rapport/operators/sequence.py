@@ -40,14 +40,27 @@ def _prev(c: str) -> str:
 
 
 def _make_scanner(key: str, sums: Sequence[str], prev: Sequence[str], ints: set[str]):
+    """Build the per-partition scan.
+
+    The returned function refers only to values captured here and to pandas,
+    numpy and pyspark, so it is shipped to executors by value and runs
+    without this package installed there.
+    """
+    pid_col, seq_col, rank_col = _PID, _SEQ, _RANK
+    cum_cols = {c: _cum(c) for c in sums}
+    prev_cols = {c: _prev(c) for c in prev}
+    int_cols = set(ints)
+    sum_names = list(sums)
+    prev_names = list(prev)
+
     def scan(batches):
         pid = TaskContext.get().partitionId()
         seq = 0
         last_key = None
         have_last = False
         run_rank = 0
-        run_sums = dict.fromkeys(sums, 0)
-        last_vals = dict.fromkeys(prev)
+        run_sums = dict.fromkeys(sum_names, 0)
+        last_vals = dict.fromkeys(prev_names)
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -61,29 +74,29 @@ def _make_scanner(key: str, sums: Sequence[str], prev: Sequence[str], ints: set[
             if continuing:
                 rank = rank + np.where(first_group, run_rank, 0)
             out = pdf.copy()
-            out[_PID] = np.int32(pid)
-            out[_SEQ] = np.arange(seq, seq + len(pdf), dtype="int64")
+            out[pid_col] = np.int32(pid)
+            out[seq_col] = np.arange(seq, seq + len(pdf), dtype="int64")
             seq += len(pdf)
-            out[_RANK] = rank.astype("int64")
-            for c in sums:
+            out[rank_col] = rank.astype("int64")
+            for c in sum_names:
                 cum = pdf[c].fillna(0).groupby(group, sort=False).cumsum()
                 if continuing:
                     cum = cum + np.where(first_group, run_sums[c], 0)
-                out[_cum(c)] = cum
-            for c in prev:
+                out[cum_cols[c]] = cum
+            for c in prev_names:
                 col = pdf[c]
-                if c in ints:
+                if c in int_cols:
                     col = col.astype("Int64")
                 shifted = col.shift(1).mask(start)
                 if continuing:
                     shifted.iloc[0] = last_vals[c]
-                out[_prev(c)] = shifted
+                out[prev_cols[c]] = shifted
             last_key = keys.iloc[-1]
             have_last = True
-            run_rank = int(out[_RANK].iloc[-1]) + 1
-            for c in sums:
-                run_sums[c] = out[_cum(c)].iloc[-1]
-            for c in prev:
+            run_rank = int(out[rank_col].iloc[-1]) + 1
+            for c in sum_names:
+                run_sums[c] = out[cum_cols[c]].iloc[-1]
+            for c in prev_names:
                 last_vals[c] = pdf[c].iloc[-1]
             yield out
 
