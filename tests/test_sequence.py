@@ -56,3 +56,18 @@ def test_descending_order_gives_next_values(spark):
     got = ordered_scan(df, "k", [F.desc("id")], prev=["v"], num_partitions=4).collect()
     nxt = {r.id: r.prev_v for r in got if r.k == 1}
     assert nxt[19] is None and nxt[0] == 10 and nxt[7] == 80
+
+
+def test_task_function_loads_without_this_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from rapport.operators.sequence import _make_scanner
+
+    data = cloudpickle.dumps(_make_scanner("k", ["w"], ["t"], {"w"}))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    code = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); import importlib.util as u; assert u.find_spec('rapport') is None"
+    subprocess.run([sys.executable, "-c", code], input=data, cwd=tmp_path, env=env, check=True)
