@@ -3,9 +3,9 @@
 Upsert sink: every micro-batch writes the rows it updated to its own folder
 ``batch_id=<n>``, replacing that folder if the batch is replayed after a
 failure, so a replay never doubles anything.  A key's current value is the
-one written by the latest batch that touched it.  Compaction rewrites the
-latest values as one snapshot folder so reads stay cheap on long-running
-streams.
+one written by the latest batch that touched it.  On a long-running
+stream the number of batch folders grows; reading the latest values once
+and storing them elsewhere keeps later reads cheap.
 """
 
 from __future__ import annotations
