@@ -82,15 +82,20 @@ def degree_summary(spark: SparkSession, root: str) -> DataFrame:
     return fp.degree_summary(tables.friendships(spark, root))
 
 
-def above_average_degree(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def above_average_degree(
+    spark: SparkSession, root: str, out: str | None = None, degrees: str | None = None
+) -> DataFrame:
     """People whose degree exceeds the mean, in two steps.
 
-    The per-person degrees are published first (``<out>/degrees``); the second
-    step reads that folder back, filters against the mean and publishes the
-    result (``<out>/above_average``).
+    The per-person degrees come from a folder published by
+    :func:`friend_degree` (``degrees=``), or are published first to
+    ``<out>/degrees``.  The second step reads that folder back, filters
+    against the mean and publishes the result to ``<out>/above_average``.
     """
     base = output_dir(spark, "above_average_degree", out)
-    degrees = fp.friend_degree(tables.friendships(spark, root))
-    publish_tsv(spark, degrees, f"{base}/degrees")
-    stored = read_tsv(spark, f"{base}/degrees", degrees.schema)
+    schema = fp.friend_degree(tables.friendships(spark, root)).schema
+    if degrees is None:
+        degrees = f"{base}/degrees"
+        publish_tsv(spark, fp.friend_degree(tables.friendships(spark, root)), degrees)
+    stored = read_tsv(spark, degrees, schema)
     return publish_tsv(spark, fp.above_average_degree(stored), f"{base}/above_average")

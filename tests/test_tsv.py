@@ -56,3 +56,13 @@ def test_existing_folder_is_not_overwritten(spark, scratch):
     write_tsv(df, path)
     with pytest.raises(AnalysisException):
         write_tsv(df, path)
+
+
+def test_above_average_degree_reads_a_published_degree_folder(spark, tables_root, scratch):
+    from rapport.jobs import core
+
+    degrees = os.path.join(scratch, "degrees")
+    core.friend_degree(spark, tables_root, out=degrees)
+    chained = core.above_average_degree(spark, tables_root, out=os.path.join(scratch, "a"), degrees=degrees)
+    direct = core.above_average_degree(spark, tables_root, out=os.path.join(scratch, "b"))
+    assert sorted(chained.collect()) == sorted(direct.collect())
