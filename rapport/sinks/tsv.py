@@ -1,4 +1,4 @@
-"""Headerless tab-separated text, the result format of the original batch jobs.
+"""Headerless tab-separated text, the format the core reports are published in.
 
 A result folder holds one ``part-*`` file per task, each line one row with
 fields joined by tabs and no header.  To read a folder back exactly:
