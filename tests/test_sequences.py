@@ -115,3 +115,10 @@ def test_sessions_and_alerts(spark, rows):
     assert [s[3] for s in visitor3] == [2, 1, 1]
     alerts = sq.visit_gap_alerts(visits).collect()
     assert [(a.by_who, a.gap_seconds) for a in alerts] == [(3, 14 * 24 * 3600)]
+
+
+def test_median_paths_agree(spark, rows):
+    df = visits_df(spark, rows)
+    in_memory = {r.by_who: tuple(r) for r in sq.visitor_inter_visit_gaps(df).collect()}
+    ranked = {r.by_who: tuple(r) for r in sq.visitor_inter_visit_gaps(df, in_memory_limit=1).collect()}
+    assert in_memory == ranked
