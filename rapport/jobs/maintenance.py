@@ -61,7 +61,11 @@ def access_log_daily_partitions(spark: SparkSession, root: str, table: str | Non
     path = output_dir(spark, "access_logs_by_date", table)
     visits = tables.access_logs(spark, root)
     loading.store_by_visit_date(visits, path)
-    return spark.read.parquet(path).groupBy("visit_date").agg(F.count(F.lit(1)).alias("visits"))
+    written = visits.select(F.to_date("access_time").alias("written_date")).distinct()
+    stored = spark.read.parquet(path)
+    # Only the partitions this input wrote; the NULL-date partition matches null-safely.
+    mine = stored.join(written, stored["visit_date"].eqNullSafe(written["written_date"]), "left_semi")
+    return mine.groupBy("visit_date").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def append_access_logs_incremental(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

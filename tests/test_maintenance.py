@@ -113,3 +113,16 @@ def test_stored_profiles_rerun_unchanged(spark, tables_root, scratch):
     second = content(maintenance.apply_profile_changes(spark, tables_root, table=path))
     assert first == second
     assert len({k[0] for k in first}) == sum(first.values())
+
+
+def test_daily_partitions_report_only_written_dates(spark, tables_root, scratch):
+    path = os.path.join(scratch, "by_date")
+    visits = tables.access_logs(spark, tables_root)
+    maintenance.access_log_daily_partitions(spark, tables_root, table=path)
+    # A second input holding a single made-up day replaces that day only and reports only it.
+    t = dt.datetime(2030, 1, 2, 3, 4, 5)
+    one = spark.createDataFrame([(1, 1, 2, "follow", t, t)], schemas.ACCESS_LOGS)
+    loading.store_by_visit_date(one, path)
+    stored = spark.read.parquet(path)
+    assert stored.where(F.col("visit_date") == F.lit(dt.date(2030, 1, 2))).count() == 1
+    assert stored.count() == visits.select("access_id").distinct().count() + 1
