@@ -115,12 +115,15 @@ def similar_people_minhash(
         .where(F.col("similarity") >= F.lit(threshold))
     )
     group_links = scored.unionByName(scored.select(F.col("g2").alias("g1"), F.col("g1").alias("g2"), "similarity"))
-    # Each related group offers its k smallest members, so no member list is multiplied by another.
+    # Each related group offers its k smallest members, and each group keeps only its best k
+    # offers before they meet its members: at most 2k candidates per person, however large
+    # a group is or however many groups are related to it.
     offered = smallest.withColumnRenamed("group", "g2")
+    cross = group_links.join(offered, "g2").select("g1", "similar_person", "similarity")
+    cross_top = top_k_per_group(cross, ["g1"], [F.desc("similarity"), F.asc("similar_person")], k, rank="_r")
     across = (
         members.select("person_id", F.col("group").alias("g1"))
-        .join(group_links, "g1")
-        .join(offered, "g2")
+        .join(cross_top.drop("_r"), "g1")
         .select("person_id", "similar_person", "similarity")
     )
     best = same.unionByName(across).groupBy("person_id", "similar_person").agg(F.max("similarity").alias("similarity"))
