@@ -62,7 +62,7 @@ def access_log_daily_partitions(spark: SparkSession, root: str, table: str | Non
     visits = tables.access_logs(spark, root)
     loading.store_by_visit_date(visits, path)
     written = visits.select(F.to_date("access_time").alias("written_date")).distinct()
-    stored = spark.read.parquet(path)
+    stored = loading.read_by_visit_date(spark, path)
     # Only the partitions this input wrote; the NULL-date partition matches null-safely.
     mine = stored.join(written, stored["visit_date"].eqNullSafe(written["written_date"]), "left_semi")
     return mine.groupBy("visit_date").agg(F.count(F.lit(1)).alias("visits"))

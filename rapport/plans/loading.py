@@ -98,6 +98,16 @@ def _load_chunk(spark: SparkSession, visits: DataFrame, path: str, chunk: list[d
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
-    """The stored visits (without the arrival partition column)."""
+    """The stored visits (without the arrival partition column); empty if nothing was loaded yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], ACCESS_LOGS)
     schema = StructType(ACCESS_LOGS.fields + [StructField("arrival_date", DateType())])
     return spark.read.schema(schema).parquet(path).select(*VISIT_COLUMNS)
+
+
+def read_by_visit_date(spark: SparkSession, path: str) -> DataFrame:
+    """The table written by :func:`store_by_visit_date`, read with its declared schema."""
+    schema = StructType(ACCESS_LOGS.fields + [StructField("visit_date", DateType())])
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -126,3 +126,11 @@ def test_daily_partitions_report_only_written_dates(spark, tables_root, scratch)
     stored = spark.read.parquet(path)
     assert stored.where(F.col("visit_date") == F.lit(dt.date(2030, 1, 2))).count() == 1
     assert stored.count() == visits.select("access_id").distinct().count() + 1
+
+
+def test_visit_loads_on_empty_tables(spark, scratch):
+    root = os.path.join(scratch, "empty")
+    # Empty tables written for the test.
+    spark.createDataFrame([], schemas.ACCESS_LOGS).write.parquet(os.path.join(root, "access_logs.parquet"))
+    assert maintenance.append_access_logs_incremental(spark, root, table=os.path.join(scratch, "a")).count() == 0
+    assert maintenance.access_log_daily_partitions(spark, root, table=os.path.join(scratch, "b")).count() == 0
