@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rapport.schemas import TABLES
 from rapport.session import exists
@@ -46,10 +47,15 @@ def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current rows of an upsert sink: per key, the row from the latest batch."""
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Current rows of an upsert sink: per key, the row from the latest batch.
+
+    A sink no batch has written to yet reads as empty with ``schema``.
+    """
     if not exists(spark, path):
-        raise FileNotFoundError(path)
+        if schema is None:
+            raise FileNotFoundError(path)
+        return spark.createDataFrame([], schema)
     stored = spark.read.parquet(path)
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")

@@ -58,7 +58,7 @@ def _upsert_aggregate(spark: SparkSession, agg: DataFrame, base: str, keys: list
     path = f"{base}/table"
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_updates(df, bid, path))
     run_to_end(writer, _checkpoint(base))
-    return read_latest(spark, path, keys)
+    return read_latest(spark, path, keys, agg.schema)
 
 
 def stream_page_visit_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

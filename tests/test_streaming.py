@@ -74,3 +74,13 @@ def test_friend_degree_and_profile_upsert_restart(spark, tables_root, scratch):
         job(spark, landing, out=out)
         land(folder, chunks[1])
         assert bag(job(spark, landing, out=out).collect()) == whole
+
+
+def test_empty_stream_gives_empty_results(spark, scratch):
+    root = os.path.join(scratch, "empty")
+    # Empty tables written for the test.
+    from rapport import schemas
+
+    spark.createDataFrame([], schemas.ACCESS_LOGS).write.parquet(os.path.join(root, "access_logs.parquet"))
+    for name in ("stream_page_visit_counts", "stream_late_arrivals", "stream_dedupe_access_logs", "stream_visitor_sessions"):
+        assert getattr(sj, name)(spark, root, out=os.path.join(scratch, name)).count() == 0
