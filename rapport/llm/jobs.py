@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rapport
-from rapport.llm import byte_bpe, exact_dedup, language_id, packing, resharding, warc
+from rapport.llm import boilerplate, byte_bpe, exact_dedup, jaccard_join, language_id, packing, resharding, warc
 from rapport.llm.places import PARTS, running_total
 from rapport.session import new_work_dir
 from rapport.sources.tables import table_path
@@ -99,3 +99,13 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(pages(spark, root), path)
     records = warc.read_archives(spark, path).where("record_type IS NOT NULL")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that five or more sources share."""
+    return boilerplate.remove_common_lines(documents(spark, root))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.75 of their five-word shingles."""
+    return jaccard_join.similar_documents(documents(spark, root))
