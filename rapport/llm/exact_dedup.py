@@ -148,3 +148,47 @@ def equal_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", t
     return folded.select("key", "row", "group").join(matched, "group").select(
         F.col("key").alias(key), "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
     )
+
+
+def drop_copies(documents: DataFrame, key: str = "doc_id", text: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """Keep of all rows with equal texts the one with the largest key, whole and with all its columns.
+
+    Texts are compared as in ``equal_texts``; of repeated rows one stays.
+    """
+
+    def order(row: dict) -> int:
+        return -(2**63) if row[key] is None else row[key]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, text, 8 << 20):
+            keys = block.column(key).to_pylist()
+            best: dict[bytes, int] = {}
+            for i, content in enumerate(map(normalize, block.column(text).to_pylist())):
+                if content not in best or order({key: keys[i]}) > order({key: keys[best[content]]}):
+                    best[content] = i
+            hashes = [int.from_bytes(hashlib.blake2b(c, digest_size=8).digest(), "little", signed=True) for c in best]
+            rows = block.take(pa.array(best.values(), pa.int64()))
+            yield pa.record_batch([pa.StructArray.from_arrays(rows.columns, rows.schema.names), pa.array(hashes, pa.int64())], ["row", "hash"])
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = None
+
+        def records():
+            nonlocal kind
+            for batch in batches:
+                kind = batch.column("row").type
+                for row in batch.column("row").to_pylist():
+                    yield normalize(row[text]), row
+
+        out = []
+        for _, row in group_equal(records(), lambda a, b: a if order(a) >= order(b) else b, table_bytes):
+            out.append(row)
+            if len(out) == 1000:
+                yield pa.record_batch([pa.array(out, kind)], ["row"])
+                out = []
+        if out:
+            yield pa.record_batch([pa.array(out, kind)], ["row"])
+
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    folded = documents.mapInArrow(fold, rows.withColumn("hash", F.lit(0).cast("long")).schema)
+    return folded.repartition("hash").select("row").mapInArrow(match, rows.schema).select("row.*")

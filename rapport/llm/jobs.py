@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rapport
-from rapport.llm import boilerplate, byte_bpe, exact_dedup, jaccard_join, language_id, packing, resharding, warc
+from rapport.llm import boilerplate, byte_bpe, exact_dedup, jaccard_join, language_id, packing, passages, resharding, warc
 from rapport.llm.places import PARTS, running_total
 from rapport.session import new_work_dir
 from rapport.sources.tables import table_path
@@ -109,3 +109,9 @@ def boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least 0.75 of their five-word shingles."""
     return jaccard_join.similar_documents(documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    rows = passages.remove_repeated(documents(spark, root).select("doc_id", "text"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
