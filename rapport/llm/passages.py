@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rapport.llm.suffix_array import common_prefixes, suffix_array
-from rapport.llm.text import blocks, content, span_hashes
+from rapport.llm.text import blocks, content, span_hashes, squeeze, unsqueeze
 from rapport.session import new_work_dir
 
 # Bytes of the strings that must not repeat, and of the grams that bring equal strings together.
@@ -66,16 +66,53 @@ def stretches(data: np.ndarray, offsets: np.ndarray, passage: int, gram: int) ->
     return row, begin - offsets[row], count, place - begin, grams[place], whole
 
 
-def repeated_starts(strings: list[tuple[int, bytes, int, int]], passage: int, gram: int) -> list[np.ndarray]:
-    """For stretches ``(group, bytes, starts, place of the gram)``: which starts repeat within the group.
+def _shared_lengths(texts: list[bytes], width: int) -> list[int]:
+    """For each text, the most leading bytes that it shares with any other one."""
+    order = sorted(range(len(texts)), key=texts.__getitem__)
+    numbers = [int.from_bytes(texts[i].ljust(width, b"\0"), "big") for i in order]
+    shared = [0] * len(texts)
+    for k in range(1, len(order)):
+        i, j = order[k - 1], order[k]
+        common = min(width - (((numbers[k - 1] ^ numbers[k]).bit_length() + 7) >> 3), len(texts[i]), len(texts[j]))
+        shared[i] = max(shared[i], common)
+        shared[j] = max(shared[j], common)
+    return shared
+
+
+def trimmed(strings: list[tuple[int, bytes, int]], passage: int, gram: int) -> list[tuple[int, bytes, int, int, int]]:
+    """Cut stretches ``(group, bytes, place of the gram)`` down to what can repeat within their group.
+
+    No repeated passage reaches further to either side of the gram than the
+    longest match on that side.  Stretches without room for a passage between
+    these ends are left out.  Adds each one's number and the bytes cut in front.
+    """
+    out, first = [], 0
+    while first < len(strings):
+        end = first
+        while end < len(strings) and strings[end][0] == strings[first][0]:
+            end += 1
+        own = strings[first:end]
+        lefts = _shared_lengths([text[:place][::-1] for _, text, place in own], passage)
+        rights = _shared_lengths([text[place + gram :] for _, text, place in own], passage)
+        for i, (group, text, place), left, right in zip(range(first, end), own, lefts, rights):
+            if left + gram + right >= passage:
+                out.append((group, text[place - left : place + gram + right], left, i, place - left))
+        first = end
+    return out
+
+
+def repeated_starts(strings: list[tuple[int, bytes, int]], passage: int, gram: int) -> list[np.ndarray]:
+    """For stretches ``(group, bytes, place of the gram)``: which starts up to the gram repeat within the group.
 
     The gram that a group shares becomes a single symbol of its own, so that
     strings of different groups never match.
     """
+    if not strings:
+        return []
     symbols: list[int] = []
     begins = []
     stops, groups = len(strings), {}
-    for i, (group, text, _, place) in enumerate(strings):
+    for i, (group, text, place) in enumerate(strings):
         begins.append(len(symbols))
         symbols += [stops + byte for byte in text[:place]]
         symbols.append(stops + 256 + groups.setdefault(group, len(groups)))
@@ -85,7 +122,7 @@ def repeated_starts(strings: list[tuple[int, bytes, int, int]], passage: int, gr
     shared = np.array(common_prefixes(symbols, order) + [0])
     longest = np.zeros(len(symbols), np.int64)
     longest[order] = np.maximum(shared[:-1], shared[1:])
-    return [longest[begin : begin + starts] > passage - gram for begin, (_, _, starts, _) in zip(begins, strings)]
+    return [longest[begin : begin + place + 1] > passage - gram for begin, (_, _, place) in zip(begins, strings)]
 
 
 def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM) -> DataFrame:
@@ -99,11 +136,11 @@ def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM)
         for block in blocks(batches, "text"):
             row, start, count, place, key, whole = stretches(*content(block.column("text")), passage, gram)
             arrays = [pa.array(x.astype(np.int64)) for x in (key.view(np.int64), whole.view(np.int64))]
-            arrays += [pa.array(x.astype(np.int32)) for x in (start, count, place)]
-            yield pa.record_batch([block.column("doc").take(pa.array(row)), *arrays], ["doc", "gram", "whole", "start", "count", "place"])
+            at = start << 32 | count << 16 | place  # one number takes less room in shuffles
+            yield pa.record_batch([block.column("doc").take(pa.array(row)), *arrays, pa.array(at)], ["doc", "gram", "whole", "at"])
 
     path = new_work_dir(spark, "stretches")
-    columns = "doc long, gram long, whole long, start int, count int, place int"
+    columns = "doc long, gram long, whole long, at long"
     texts.select("doc", "text").mapInArrow(cut, columns).write.parquet(path)
     cuts = spark.read.schema(columns).parquet(path)
 
@@ -113,26 +150,42 @@ def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM)
     shared = spark.read.schema(columns).parquet(path)
 
     # One row for each different stretch. Where all of them occur twice, there is nothing left to compare.
-    kinds = shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "count", "place")).alias("x"))
+    kinds = shared.groupBy("gram", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("x"))
     path = new_work_dir(spark, "different_stretches")
     kinds.select("gram", "whole", "n", "x.*").write.parquet(path)
     kinds = spark.read.parquet(path)
     open_grams = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 AND least = 1")
     open_kinds = kinds.join(open_grams.select("gram"), "gram", "left_semi")
-    size = F.col("count") - 1 + passage
-    strings = open_kinds.join(texts, "doc").select(
-        "gram", "whole", "n", "doc", "start", "count", "place", F.substring(F.col("text").cast("binary"), F.col("start") + 1, size).alias("bytes")
+    wanted = open_kinds.groupBy("doc").agg(F.collect_list(F.struct("gram", "n", "at")).alias("cuts"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, wanted_cuts in zip(
+                batch.column("doc").to_pylist(), unsqueeze(batch.column("squeezed")), batch.column("cuts").to_pylist()
+            ):
+                rows = []
+                for one in wanted_cuts:
+                    start, count, place = one["at"] >> 32, one["at"] >> 16 & 0xFFFF, one["at"] & 0xFFFF
+                    rows.append((one["gram"], one["n"], doc, start, count, place, text[start : start + count - 1 + passage]))
+                yield pa.record_batch([pa.array(x) for x in zip(*rows)], string_columns)
+
+    string_columns = ["gram", "n", "doc", "start", "count", "place", "bytes"]
+    strings = wanted.join(squeeze(texts.select("doc", "text")), "doc").mapInArrow(
+        cut_out, "gram long, n long, doc long, start long, count long, place long, bytes binary"
     )
-    strings = strings.dropDuplicates(["gram", "whole"]).repartition("gram").sortWithinPartitions("gram")
+    # Copies of a document give the same strings again.
+    strings = strings.dropDuplicates(["gram", "doc", "start"]).repartition("gram").sortWithinPartitions("gram")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def settle(rows: list[tuple]) -> pa.RecordBatch:
-            found = repeated_starts([(key, text, count, place) for key, _, _, _, count, place, text in rows], passage, gram)
+            shared = trimmed([(key, text, place) for key, _, _, _, _, place, text in rows], passage, gram)
+            found = repeated_starts([x[:3] for x in shared], passage, gram)
             out = []
-            for (_, n, doc, start, *_), hit in zip(rows, found):
+            for (_, _, _, i, skipped), hit in zip(shared, found):
+                _, n, doc, start, count, *_ = rows[i]
                 if n == 1:
-                    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
-                    out += [(doc, start + a, start + b - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
+                    edges = np.flatnonzero(np.diff(np.concatenate([[False], hit[: count - skipped], [False]]))) + start + skipped
+                    out += [(doc, a, b - 1) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
             return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out) if out else ([], [], []), kinds_of)], names)
 
         rows, held = [], 0
@@ -146,10 +199,11 @@ def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM)
         if rows:
             yield settle(rows)
 
-    names, kinds_of = ["doc", "first", "last"], [pa.int64(), pa.int32(), pa.int32()]
-    edges = strings.select("gram", "n", "doc", "start", "count", "place", "bytes").mapInArrow(compare, "doc long, first int, last int")
+    names, kinds_of = ["doc", "first", "last"], [pa.int64()] * 3
+    edges = strings.mapInArrow(compare, "doc long, first long, last long")
     full = shared.join(kinds.where("n > 1").select("gram", "whole"), ["gram", "whole"], "left_semi")
-    full = full.select("doc", F.col("start").alias("first"), (F.col("start") + F.col("count") - 1).alias("last"))
+    start, count = F.shiftright("at", 32), F.shiftright("at", 16).bitwiseAND(F.lit(0xFFFF))
+    full = full.select("doc", start.alias("first"), (start + count - 1).alias("last"))
     return full.unionByName(edges).distinct()
 
 
@@ -159,7 +213,7 @@ def remove_repeated(documents: DataFrame, text: str = "text", passage: int = PAS
     New columns: ``kept`` (bytes, which may begin or end within a character),
     ``clean_text`` (the same without such cut characters), ``n_bytes``, ``n_removed`` and ``n_spans``, the number of stretches
     removed.  Every occurrence goes, also the first.  A null text counts as
-    empty.  Repeated rows are documents of their own, so all of a text of at
+    empty and becomes it.  Repeated rows are documents of their own, so all of a text of at
     least ``passage`` bytes that occurs twice is removed.  Other columns stay;
     those with the new names are replaced.
     """
@@ -168,23 +222,22 @@ def remove_repeated(documents: DataFrame, text: str = "text", passage: int = PAS
     columns = [name for name in documents.columns if name not in new]
     texts = documents.select(F.xxhash64(plain).alias("doc"), plain.alias("text"))
     ranges = repeated_ranges(texts, passage, gram).groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    rows = documents.select(F.struct(*columns).alias("row"), F.xxhash64(plain).alias("doc")).join(ranges, "doc", "left")
+    others = [name for name in columns if name != text]
+    rows = documents.select(F.struct(F.lit(0), *others).alias("row"), F.xxhash64(plain).alias("doc"), plain.alias("text"))
+    rows = squeeze(rows).join(ranges, "doc", "left")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row = batch.column("row")
-            out = [without(x.encode(), y or [], passage) for x, y in zip(_texts(row, text), batch.column("ranges").to_pylist())]
+            texts = unsqueeze(batch.column("squeezed"))
+            out = [without(x, y or [], passage) for x, y in zip(texts, batch.column("ranges").to_pylist())]
             made = [pa.array(x, t) for x, t in zip(zip(*out) if out else ([],) * 4, (pa.binary(), *[pa.int64()] * 3))]
             made.append(pa.array([x[0].decode(errors="ignore") for x in out], pa.string()))
-            yield pa.record_batch([row, *made], ["row", *new])
+            yield pa.record_batch([batch.column("row"), pa.array([x.decode() for x in texts], pa.string()), *made], ["row", "text", *new])
 
-    schema = rows.select("row")
+    schema = rows.select("row", F.lit("").alias("text"))
     schema = schema.withColumns({"kept": F.lit(b""), **dict.fromkeys(new[1:4], F.lit(0).cast("long")), "clean_text": F.lit("")}).schema
-    return rows.select("row", "ranges").mapInArrow(clean, schema).select("row.*", *new)
-
-
-def _texts(rows: pa.StructArray, text: str) -> list[str]:
-    return [value or "" for value in rows.field(text).to_pylist()]
+    cleaned = rows.select("row", "squeezed", "ranges").mapInArrow(clean, schema)
+    return cleaned.select(*[F.col("text").alias(text) if name == text else F.col("row")[name].alias(name) for name in columns], *new)
 
 
 def without(data: bytes, ranges: list[dict], passage: int) -> tuple[bytes, int, int, int]:

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Bytes of text that one numpy step handles; longer documents are handled alone.
 BLOCK_BYTES = 2 << 20
@@ -45,6 +48,25 @@ def content(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def squeeze(rows: DataFrame, text: str = "text") -> DataFrame:
+    """Replace a text column by ``squeezed``, its compressed bytes, so that a shuffle moves less; null becomes empty."""
+    columns = [name for name in rows.columns if name != text]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for block in blocks(batches, text):
+            small = [compress((value or "").encode()) for value in block.column(text).to_pylist()]
+            yield pa.record_batch([*(block.column(name) for name in columns), pa.array(small, pa.binary())], [*columns, "squeezed"])
+
+    return rows.mapInArrow(run, rows.select(*columns, F.lit(b"").alias("squeezed")).schema)
+
+
+def unsqueeze(column: pa.Array) -> list[bytes]:
+    """The texts behind a ``squeezed`` column, in UTF-8."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return [expand(value) for value in column.to_pylist()]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits."""
     h = h ^ (h >> np.uint64(32))
