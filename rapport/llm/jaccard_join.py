@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rapport.llm.shingles import distinct_by_row, shingle_hashes
-from rapport.llm.text import blocks, content
+from rapport.llm.text import blocks, content, squeeze, unsqueeze
 from rapport.plans.graph import connected_components
 from rapport.session import new_work_dir
 
@@ -100,16 +100,24 @@ def describe_sets(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     return texts.mapInArrow(run, "key long, n long, `set` long, signature array<long>, first array<long>")
 
 
-def shingle_arrays(texts: DataFrame) -> DataFrame:
-    """The sorted shingles of each text, as bytes, with the identity of the set."""
+def _shingles(squeezed: pa.Array) -> list[np.ndarray]:
+    """The sorted shingles of compressed texts."""
+    texts = pa.array(unsqueeze(squeezed), pa.large_binary())
+    hashes, starts = distinct_by_row(*shingle_hashes(*content(texts)), len(texts))
+    return [hashes[a:b] for a, b in zip(starts, starts[1:])]
+
+
+def texts_by_set(squeezed: DataFrame) -> DataFrame:
+    """Compressed texts with the identity of their sets; they take a fraction of the room of the shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
-            hashes, starts = distinct_by_row(*shingle_hashes(*content(block.column("text"))), block.num_rows)
-            sets = [hashes[a:b] for a, b in zip(starts, starts[1:])]
-            yield pa.record_batch([pa.array(map(set_identity, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"])
+        for batch in batches:
+            column = batch.column("squeezed")
+            for at in range(0, len(column), 200):
+                part = column.slice(at, 200)
+                yield pa.record_batch([pa.array(map(set_identity, _shingles(part)), pa.int64()), part], ["set", "squeezed"])
 
-    return texts.mapInArrow(run, "`set` long, shingles binary").dropDuplicates(["set"])
+    return squeezed.select("squeezed").mapInArrow(run, "`set` long, squeezed binary")
 
 
 def may_link(a: str, b: str) -> Column:
@@ -124,21 +132,29 @@ def may_link(a: str, b: str) -> Column:
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b))
 
 
-def linked(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
+def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``pairs`` of sets (``a``, ``b``) that reach the threshold exactly."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, np.ndarray] = {}  # neighbouring pairs often share a set
         for batch in batches:
-            good = []
-            for x, y in zip(batch.column("shingles_a"), batch.column("shingles_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.searchsorted(x, y)
-                shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-                good.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
-
-    rows = pairs.join(arrays.toDF("a", "shingles_a"), "a").join(arrays.toDF("b", "shingles_b"), "b")
-    return rows.select("a", "b", "shingles_a", "shingles_b").mapInArrow(run, "a long, b long")
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                good, used = [], {}
+                for side in "ab":
+                    sets = part.column(side).to_pylist()
+                    new = {key: i for i, key in enumerate(sets) if key not in known and key not in used}
+                    used.update((key, known[key]) for key in sets if key in known)
+                    used.update(zip(new, _shingles(part.column(f"text_{side}").take(pa.array(new.values(), pa.int64())))))
+                known = used
+                for x, y in zip(part.column("a").to_pylist(), part.column("b").to_pylist()):
+                    x, y = known[x], known[y]
+                    shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+                    good.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    rows = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return rows.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def groups_of(links: DataFrame) -> DataFrame:
@@ -169,9 +185,13 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     marks = sets.select("set", "n", "signature", band.alias("band"))
     tiles = _stored(tiles.drop("other").join(marks.select("set", "band"), "set"), "tiles")
 
-    members = tiles.select("set").distinct().join(sets.select("set", "key"), "set")
-    read = texts.join(members.select(F.col("key").alias("_key")).distinct(), F.col("key").eqNullSafe(F.col("_key")), "left_semi")
-    arrays = _stored(shingle_arrays(read.select("text")), "shingle_arrays")
+    squeezed = squeeze(texts)
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set")
+        keys = members.select(F.col("key").alias("_key")).distinct()
+        read = squeezed.join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
+        return _stored(texts_by_set(read), "paired_texts")
 
     def near(pairs: DataFrame) -> DataFrame:
         a = marks.select(F.col("set").alias("a"), F.struct("n", "signature").alias("x"))
@@ -182,7 +202,8 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     leaders = tiles.groupBy("shingle", "band").agg(F.min("set").alias("b"))
     wide = tiles.select("shingle", F.col("set").alias("a"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
     stars = wide.join(leaders, ["shingle", "band"]).where("a != b")
-    links = _stored(linked(near(stars.select("a", "b").distinct()), arrays), "links")
+    pairs = _stored(near(stars.select("a", "b").distinct()), "pairs")
+    links = _stored(linked(pairs, texts_of(pairs)), "links")
     groups = _stored(groups_of(links), "groups")
 
     # Then pairs from different groups in tiles that hold several.
@@ -194,8 +215,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     right = placed.select("shingle", "band", whole.alias("y"), F.col("band").alias("own"))
     met = left.join(right, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & may_link("x", "y"))
     pairs = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    more = _stored(linked(pairs, arrays), "more_links")
-    if not more.isEmpty():
+    pairs = _stored(pairs, "pairs")
+    if not pairs.isEmpty():
+        more = _stored(linked(pairs, texts_of(pairs)), "more_links")
         groups = groups_of(links.unionByName(more))
 
     named = sets.select("set", "key").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from rapport.llm.text import blocks
 
 # The bound of the training sample: labelled documents per language, and characters taken from each.
-SAMPLE_DOCUMENTS = 300
-SAMPLE_CHARS = 600
+SAMPLE_DOCUMENTS = 1000
+SAMPLE_CHARS = 1500
 # Long texts are compressed in parts of this size, so that the dictionary counts throughout.
 PART_BYTES = 1024
 # A text is rejected when the best dictionary saves less than this share over the second best.

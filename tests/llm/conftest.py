@@ -1,0 +1,3 @@
+from tests.conftest import spark
+
+__all__ = ["spark"]
