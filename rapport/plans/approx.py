@@ -60,10 +60,13 @@ def approx_visit_count_percentiles(access_logs: DataFrame, accuracy: int = 10000
 def sampled_visits_by_type(access_logs: DataFrame, seed: int, fraction: float = 0.01) -> DataFrame:
     """Visits per normalised access type estimated from a Bernoulli sample of visits.
 
-    Each row is kept independently with probability ``fraction``; the same
-    seed over the same stored table gives the same sample.
+    A row is kept when a hash of the seed, its file and its place in the file
+    falls into the lowest ``fraction`` of all hashes.  The same seed over the
+    same stored table therefore gives the same sample, however the files are
+    split over tasks.  ``access_logs`` must come straight from Parquet files.
     """
-    sample = access_logs.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    sample = access_logs.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
     scale = round(1.0 / fraction)
     return sample.groupBy(access_type_key("access_type").alias("access_type")).agg(
         F.count(F.lit(1)).alias("sampled")

@@ -53,13 +53,13 @@ def load_arrival_days(
 
     With ``days`` None, every arrival day not yet in the ledger is loaded,
     starting with the first unloaded one; otherwise exactly ``days`` (which
-    may be days loaded before: a rerun).  A visit id already stored for an
-    earlier arrival day is never added again.  A day is recorded in the
+    may be days loaded before: a rerun).  A visit id that is already stored
+    is never added again, whatever order the days are loaded in.  A day is recorded in the
     ledger only after its rows are committed, and its partition is replaced
     as a whole, so a stop at any point followed by a restart, or a rerun of
     any day, neither loses nor doubles a visit.  Consecutive pending days are
     loaded ``days_per_job`` at a time; the result is the same as loading
-    them one by one, because a row's fate depends only on earlier days.
+    them one by one in date order.
     """
     if days is None:
         done = loaded_days(spark, path)
@@ -78,21 +78,23 @@ def load_arrival_days(
 
 def _load_chunk(spark: SparkSession, visits: DataFrame, path: str, chunk: list[dt.date]) -> None:
     day = F.to_date("received_at")
+    # The bounds reach the scan; the list then picks the days between them.
+    begin, end = min(chunk), max(chunk) + dt.timedelta(days=1)
+    arrived = F.col("received_at")
     batch = (
-        visits.where(day.isin(chunk))
+        visits.where((arrived >= F.lit(begin).cast("timestamp_ntz")) & (arrived < F.lit(end).cast("timestamp_ntz")) & day.isin(chunk))
         .withColumn("arrival_date", day)
         .dropDuplicates(["access_id", "arrival_date"])
     )
-    seen = batch.select("access_id", "arrival_date")
+    seen = batch.select("access_id", "arrival_date", F.lit(False).alias("stored"))
     if exists(spark, f"{path}/_SUCCESS") or any(n.startswith("arrival_date=") for n in list_names(spark, path)):
-        stored = (
-            spark.read.parquet(path)
-            .where((F.col("arrival_date") < F.lit(max(chunk))) & ~F.col("arrival_date").isin(chunk))
-            .select("access_id", "arrival_date")
-        )
+        schema = StructType(ACCESS_LOGS.fields + [StructField("arrival_date", DateType())])
+        stored = spark.read.schema(schema).parquet(path).select("access_id", "arrival_date", F.lit(True).alias("stored"))
         seen = seen.unionByName(stored)
-    first_day = seen.groupBy("access_id").agg(F.min("arrival_date").alias("first_day"))
-    kept = batch.join(first_day, "access_id").where(F.col("arrival_date") == F.col("first_day"))
+    # A visit keeps the day it is stored under; a new one goes to the first day it arrived on.
+    own_day = F.coalesce(F.min(F.when(F.col("stored"), F.col("arrival_date"))), F.min("arrival_date"))
+    owners = seen.groupBy("access_id").agg(own_day.alias("own_day"))
+    kept = batch.join(owners, "access_id").where(F.col("arrival_date") == F.col("own_day"))
     # Rebalanced on the day: adaptive execution picks one writer per quiet day and several for a busy one.
     overwrite_partitions(kept.select(*VISIT_COLUMNS, "arrival_date").hint("rebalance", "arrival_date"), path, "arrival_date")
 

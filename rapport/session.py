@@ -29,30 +29,44 @@ DEFAULT_CONF = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "rapport", driver_memory: str = "8g"
+    master: str | None = None, shuffle_partitions: int | None = None, app: str = "rapport", driver_memory: str = "8g"
 ) -> SparkSession:
-    """A session configured for the library; on a cluster, submit with your own master."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session configured for the library.
+
+    Master and number of shuffle partitions are left to ``spark-submit`` and
+    the cluster's settings unless given.
+    """
+    builder = SparkSession.builder.appName(app)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if master.startswith("local"):
-        # In local mode the driver JVM does all the work.
-        builder = builder.config("spark.driver.memory", driver_memory)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master:
+        builder = builder.master(master)
+        if runs_locally(master):
+            # In local mode the driver JVM does all the work.
+            builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
     return spark
 
 
+def runs_locally(master: str) -> bool:
+    """Whether driver and executors are one process and so share all folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if none is set."""
+    """Return the session's checkpoint folder; one is made only where none is set and Spark runs locally."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not runs_locally(sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="rapport-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
@@ -93,3 +107,17 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file in one step: readers see the old content or the new, never a part."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    fresh = f"{path}.{uuid.uuid4().hex[:12]}"
+    write_text(spark, fresh, text)
+    old, new = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(fresh)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = old.getFileSystem(conf)
+    options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf)
+    context.rename(files.makeQualified(new), files.makeQualified(old), options)

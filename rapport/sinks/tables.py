@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rapport.session import exists, list_names, write_text
+from rapport.session import exists, list_names, replace_text
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -48,7 +48,7 @@ def write_next(df: DataFrame, path: str) -> int:
     taken = [int(n[2:]) for n in list_names(spark, path) if n.startswith("v=")]
     version = max(taken + [current_version(spark, path)]) + 1
     df.write.parquet(f"{path}/v={version:06d}")
-    write_text(spark, f"{path}/CURRENT", f"{version}\n")
+    replace_text(spark, f"{path}/CURRENT", f"{version}\n")
     return version
 
 

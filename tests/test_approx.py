@@ -64,6 +64,13 @@ def test_sample_is_repeatable_and_close(spark, tables_root, folder):
     first = {r.access_type: (r.sampled, r.est_visits) for r in approx.sampled_visits_by_type(spark, root, seed=11).collect()}
     second = {r.access_type: (r.sampled, r.est_visits) for r in approx.sampled_visits_by_type(spark, root, seed=11).collect()}
     assert first == second
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split_more = {r.access_type: (r.sampled, r.est_visits) for r in approx.sampled_visits_by_type(spark, root, seed=11).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert split_more == first
     for t, (sampled, est) in first.items():
         assert est == 100 * sampled
         assert abs(est - exact[t]) <= 4 * math.sqrt(100 * exact[t]) + 100

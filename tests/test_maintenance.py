@@ -55,10 +55,11 @@ def test_late_copy_is_not_added_again(spark, scratch):
     path = os.path.join(scratch, "t")
     loading.load_arrival_days(spark, visits, path, days=[dt.date(2026, 1, 3)])
     loading.load_arrival_days(spark, visits, path, days=[dt.date(2026, 1, 1)])
-    # Out of order: day 3 was loaded before day 1 existed, so rerun it.
-    loading.load_arrival_days(spark, visits, path, days=[dt.date(2026, 1, 3)])
-    got = spark.read.parquet(path).select("access_id", "arrival_date").collect()
-    assert sorted((r.access_id, r.arrival_date) for r in got) == [(1, dt.date(2026, 1, 1)), (2, dt.date(2026, 1, 3))]
+    # Day 3 was loaded before day 1 turned up, so visit 1 stays there; reruns of either day change nothing.
+    for again in ([], [dt.date(2026, 1, 3)], [dt.date(2026, 1, 1)]):
+        loading.load_arrival_days(spark, visits, path, days=again)
+        got = spark.read.parquet(path).select("access_id", "arrival_date").collect()
+        assert sorted((r.access_id, r.arrival_date) for r in got) == [(1, dt.date(2026, 1, 3)), (2, dt.date(2026, 1, 3))]
 
 
 def test_daily_partitions_rewrite_is_stable(spark, tables_root, scratch):
