@@ -25,7 +25,7 @@ from rapport.llm.text import blocks
 from rapport.session import new_work_dir
 
 # Words whose ids a Python worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 500_000
 
 
 @dataclass
