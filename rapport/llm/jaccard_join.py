@@ -29,7 +29,9 @@ from rapport.session import new_work_dir
 
 # Two sets link when PERCENT of their union is shared, at least.
 PERCENT = 75
+# 64-bit words of the signature that rows of tiles carry, and of the wider one for the pairs that pass it.
 SIGNATURE_WORDS = 8
+WIDE_WORDS = 32
 # So many of the most frequent shingles are sorted last. This bounds a broadcast and decides how
 # much is compared, never what is found: any common order gives the same links.
 FREQUENT = 1 << 17
@@ -58,9 +60,9 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     return rows.column(0).to_numpy().astype(np.uint64)[::-1]
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """512 bits per set, each the parity of the shingles that fall on it."""
-    rows, bits = len(starts) - 1, 64 * SIGNATURE_WORDS
+def signatures(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
+    """``words`` 64-bit words per set, each bit the parity of the shingles that fall on it."""
+    rows, bits = len(starts) - 1, 64 * words
     row = np.repeat(np.arange(rows), np.diff(starts))
     places = np.bincount(row * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=rows * bits) & 1
     return np.packbits(places.astype(np.uint8).reshape(rows, bits), axis=1).view(np.int64)
@@ -92,12 +94,14 @@ def describe_sets(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             kept = sizes - (sizes * PERCENT + 99) // 100 + (sizes > 0)
             first = np.arange(len(hashes)) - np.repeat(starts[:-1], sizes) < np.repeat(kept, sizes)
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)).astype(np.int32), pa.array(sorted_hashes[first].astype(np.int64)))
-            bits = signatures(hashes, starts).ravel()
-            marks = pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, SIGNATURE_WORDS, dtype=np.int32), pa.array(bits))
-            yield pa.record_batch([block.column("key"), pa.array(sizes), pa.array(identity, pa.int64()), marks, lists], names)
+            marks = []
+            for words in (SIGNATURE_WORDS, WIDE_WORDS):
+                bits = signatures(hashes, starts, words).ravel()
+                marks.append(pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, words, dtype=np.int32), pa.array(bits)))
+            yield pa.record_batch([block.column("key"), pa.array(sizes), pa.array(identity, pa.int64()), *marks, lists], names)
 
-    names = ["key", "n", "set", "signature", "first"]
-    return texts.mapInArrow(run, "key long, n long, `set` long, signature array<long>, first array<long>")
+    names = ["key", "n", "set", "signature", "wide", "first"]
+    return texts.mapInArrow(run, "key long, n long, `set` long, signature array<long>, wide array<long>, first array<long>")
 
 
 def _shingles(squeezed: pa.Array) -> list[np.ndarray]:
@@ -120,14 +124,14 @@ def texts_by_set(squeezed: DataFrame) -> DataFrame:
     return squeezed.select("squeezed").mapInArrow(run, "`set` long, squeezed binary")
 
 
-def may_link(a: str, b: str) -> Column:
+def may_link(a: str, b: str, words: int = SIGNATURE_WORDS) -> Column:
     """Whether two sets can still reach the threshold, by their sizes and signatures.
 
     Every bit in which two signatures differ is at least one shingle that only
     one of the sets has.
     """
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(SIGNATURE_WORDS))
+    differ = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(words))
     sizes = (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b))
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b))
 
@@ -174,7 +178,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     described = _stored(describe_sets(texts, frequent_shingles(texts.select("text"))), "shingle_sets")
     filled = described.where("n > 0")
-    sets = filled.groupBy("set").agg(F.min("key").alias("key"), F.any_value(F.struct("n", "signature", "first")).alias("x"))
+    sets = filled.groupBy("set").agg(F.min("key").alias("key"), F.any_value(F.struct("n", "signature", "wide", "first")).alias("x"))
     sets = _stored(sets.select("set", "key", "x.*"), "distinct_sets")
 
     # Shingles that only one set begins with bring nothing together.
@@ -194,9 +198,10 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         return _stored(texts_by_set(read), "paired_texts")
 
     def near(pairs: DataFrame) -> DataFrame:
-        a = marks.select(F.col("set").alias("a"), F.struct("n", "signature").alias("x"))
-        b = marks.select(F.col("set").alias("b"), F.struct("n", "signature").alias("y"))
-        return pairs.join(a, "a").join(b, "b").where(may_link("x", "y")).select("a", "b")
+        whole = F.struct("n", F.col("wide").alias("signature"))
+        a = sets.select(F.col("set").alias("a"), whole.alias("x"))
+        b = sets.select(F.col("set").alias("b"), whole.alias("y"))
+        return pairs.join(a, "a").join(b, "b").where(may_link("x", "y", WIDE_WORDS)).select("a", "b")
 
     # Everybody against the leader of the tile and of the next smaller one.
     leaders = tiles.groupBy("shingle", "band").agg(F.min("set").alias("b"))
@@ -215,7 +220,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     right = placed.select("shingle", "band", whole.alias("y"), F.col("band").alias("own"))
     met = left.join(right, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & may_link("x", "y"))
     pairs = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    pairs = _stored(pairs, "pairs")
+    pairs = _stored(near(pairs), "pairs")
     if not pairs.isEmpty():
         more = _stored(linked(pairs, texts_of(pairs)), "more_links")
         groups = groups_of(links.unionByName(more))
