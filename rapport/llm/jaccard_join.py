@@ -29,9 +29,9 @@ from rapport.session import new_work_dir
 
 # Two sets link when PERCENT of their union is shared, at least.
 PERCENT = 75
-# 64-bit words of the signature that rows of tiles carry, and of the wider one for the pairs that pass it.
+# 64-bit words of the signature that rows of tiles carry. Pairs that pass it are held against wider
+# ones, which have two to four bits for each shingle.
 SIGNATURE_WORDS = 8
-WIDE_WORDS = 32
 # So many of the most frequent shingles are sorted last. This bounds a broadcast and decides how
 # much is compared, never what is found: any common order gives the same links.
 FREQUENT = 1 << 17
@@ -60,12 +60,18 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     return rows.column(0).to_numpy().astype(np.uint64)[::-1]
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
-    """``words`` 64-bit words per set, each bit the parity of the shingles that fall on it."""
-    rows, bits = len(starts) - 1, 64 * words
-    row = np.repeat(np.arange(rows), np.diff(starts))
-    places = np.bincount(row * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=rows * bits) & 1
-    return np.packbits(places.astype(np.uint8).reshape(rows, bits), axis=1).view(np.int64)
+def signatures(hashes: np.ndarray, starts: np.ndarray, words: np.ndarray) -> pa.ListArray:
+    """Per set as many 64-bit words as ``words`` says, each bit the parity of the shingles that fall on it."""
+    ends = np.append(0, np.cumsum(words))
+    row = np.repeat(np.arange(len(words)), np.diff(starts))
+    at = 64 * ends[row] + (hashes % (64 * words[row]).astype(np.uint64)).astype(np.int64)
+    bits = np.bincount(at, minlength=64 * ends[-1]) & 1
+    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.packbits(bits.astype(np.uint8)).view(np.int64)))
+
+
+def wide_words(sizes: np.ndarray) -> np.ndarray:
+    """Words of the wider signatures: powers of two, so that a long one can be folded to half its length."""
+    return 1 << np.ceil(np.log2(np.maximum(sizes / 32, SIGNATURE_WORDS))).astype(np.int64)
 
 
 def set_identity(hashes: np.ndarray) -> int:
@@ -94,10 +100,7 @@ def describe_sets(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             kept = sizes - (sizes * PERCENT + 99) // 100 + (sizes > 0)
             first = np.arange(len(hashes)) - np.repeat(starts[:-1], sizes) < np.repeat(kept, sizes)
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept)).astype(np.int32), pa.array(sorted_hashes[first].astype(np.int64)))
-            marks = []
-            for words in (SIGNATURE_WORDS, WIDE_WORDS):
-                bits = signatures(hashes, starts, words).ravel()
-                marks.append(pa.ListArray.from_arrays(np.arange(0, len(bits) + 1, words, dtype=np.int32), pa.array(bits)))
+            marks = [signatures(hashes, starts, words) for words in (np.full(rows, SIGNATURE_WORDS), wide_words(sizes))]
             yield pa.record_batch([block.column("key"), pa.array(sizes), pa.array(identity, pa.int64()), *marks, lists], names)
 
     names = ["key", "n", "set", "signature", "wide", "first"]
@@ -124,18 +127,36 @@ def texts_by_set(squeezed: DataFrame) -> DataFrame:
     return squeezed.select("squeezed").mapInArrow(run, "`set` long, squeezed binary")
 
 
-def may_link(a: str, b: str, words: int = SIGNATURE_WORDS) -> Column:
-    """Whether two sets can still reach the threshold, by their sizes and signatures.
+def within_bound(n_a: Column, n_b: Column, differ: Column) -> Column:
+    """Whether two sets can still reach the threshold, by their sizes and the bits in which their signatures differ.
 
-    Every bit in which two signatures differ is at least one shingle that only
-    one of the sets has.
+    Every such bit is at least one shingle that only one of the sets has.
     """
-    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = sum(F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(words))
-    sizes = (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b))
+    sizes = 100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b))
 
 
+def may_link(a: str, b: str) -> Column:
+    """The bound by the short signatures."""
+    words = [F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i]) for i in range(SIGNATURE_WORDS)]
+    return within_bound(F.col(f"{a}.n"), F.col(f"{b}.n"), sum(map(F.bit_count, words)))
+
+
+def may_link_wide(a: str, b: str) -> Column:
+    """The bound by the wide signatures; sets of similar sizes have equally long ones, or one is twice as long."""
+    wide_a, wide_b = F.col(f"{a}.wide"), F.col(f"{b}.wide")
+    words = F.least(F.size(wide_a), F.size(wide_b))
+
+    def xor(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    def folded(wide: Column) -> Column:
+        return F.when(F.size(wide) == words, wide).otherwise(xor(F.slice(wide, 1, words), F.slice(wide, words + 1, words)))
+
+    differ = F.aggregate(xor(folded(wide_a), folded(wide_b)), F.lit(0), lambda total, word: total + F.bit_count(word))
+    return within_bound(F.col(f"{a}.n"), F.col(f"{b}.n"), differ)
+
+
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of the ``pairs`` of sets (``a``, ``b``) that reach the threshold exactly."""
 
@@ -198,10 +219,10 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         return _stored(texts_by_set(read), "paired_texts")
 
     def near(pairs: DataFrame) -> DataFrame:
-        whole = F.struct("n", F.col("wide").alias("signature"))
+        whole = F.struct("n", "wide")
         a = sets.select(F.col("set").alias("a"), whole.alias("x"))
         b = sets.select(F.col("set").alias("b"), whole.alias("y"))
-        return pairs.join(a, "a").join(b, "b").where(may_link("x", "y", WIDE_WORDS)).select("a", "b")
+        return pairs.join(a, "a").join(b, "b").where(may_link_wide("x", "y")).select("a", "b")
 
     # Everybody against the leader of the tile and of the next smaller one.
     leaders = tiles.groupBy("shingle", "band").agg(F.min("set").alias("b"))

@@ -154,6 +154,14 @@ def test_similar_documents(docs, rows, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_with_signatures_of_different_lengths(spark):
+    words = [f"w{i}" for i in range(1100)]
+    texts = [" ".join(words[:n]) for n in (1100, 1000, 830, 700)] + [" ".join(words[::-1])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(rows).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4}
+
+
 def test_suffix_array_equals_sorting():
     pick = random.Random(2)
     for _ in range(500):
