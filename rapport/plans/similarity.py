@@ -13,12 +13,12 @@ Two things would make pair generation quadratic, and both are avoided:
   per-group top-k instead of pairs.
 * Distinct sets are paired by locality-sensitive hashing: signatures of
   ``bands * rows`` minimum hashes are cut into bands, and sets sharing a
-  band's values become candidates.  A band bucket may be huge, so buckets
-  are cut into sub-buckets of at most ``max_bucket`` groups and only groups
-  in the same sub-bucket are compared; similarity is then estimated as the
-  share of equal signature values.  Splitting a crowded bucket can miss a
-  pair (the method is approximate by design), but never multiplies a
-  crowded bucket by itself.
+  band's values become candidates.  A bucket with more than ``max_bucket``
+  groups is split by further minimum hashes, as many as it takes, so the
+  closer two sets are, the likelier they stay together, and every band gives
+  them another chance.  Similarity is then estimated as the share of equal
+  signature values.  Sets that agree in all of them are equally similar to
+  each other, so each only meets some of those.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 
 from rapport.operators.ranking import top_k_per_group
 
+# How many hashes beyond the band's own a crowded bucket is split by, tried in turn; then by all.
+SPLITS = (1, 3, 7, 15, 31)
+
 
 def _signatures(friendships: DataFrame, n_hashes: int) -> DataFrame:
     """Per person: set fingerprint, set size and ``n_hashes`` minimum hashes of the friend set."""
@@ -40,6 +43,34 @@ def _signatures(friendships: DataFrame, n_hashes: int) -> DataFrame:
     )
 
 
+def _split(crowded: DataFrame, groups: DataFrame, hashes: list[str], rows: int, max_bucket: int) -> DataFrame:
+    """Split buckets by the hashes after their band's, each part by no more than brings it down to ``max_bucket``.
+
+    Members of a part agree in all the hashes before, so they see the same
+    counts and choose the same split.
+    """
+    n = len(hashes)
+    depths = [*(d for d in SPLITS if d < n - rows), n - rows]
+    signature = groups.select("group", F.array(*hashes, *hashes).alias("hashes"))
+    after_band = (F.col("band") + 1) * rows + 1
+    parts = [
+        F.struct(F.lit(d).alias("depth"), F.xxhash64("key", F.slice("hashes", after_band, F.lit(d))).alias("part"))
+        for d in depths
+    ]
+    tried = crowded.select("group", "size", "band", "key").join(signature, "group")
+    tried = tried.select("group", "size", "band", "key", F.inline(F.array(*parts)))
+    counts = tried.groupBy("band", "depth", "part").agg(F.count(F.lit(1)).alias("n"))
+    fits = (F.col("n") <= max_bucket) | (F.col("depth") == depths[-1])
+    chosen = (
+        tried.join(counts, ["band", "depth", "part"])
+        .where(fits)
+        .groupBy("group", "size", "band")
+        .agg(F.min(F.struct("depth", "part", "n")).alias("c"))
+    )
+    sub = F.pmod(F.xxhash64("group"), F.ceil(F.col("c.n") / F.lit(max_bucket)).cast("long")).cast("int")
+    return chosen.select("group", "size", "band", F.col("c.part").alias("key"), sub.alias("sub"))
+
+
 def similar_people_minhash(
     friendships: DataFrame,
     k: int = 10,
@@ -75,7 +106,7 @@ def similar_people_minhash(
         .select("person_id", "similar_person", F.lit(1.0).alias("similarity"))
     )
 
-    # Candidates across groups: LSH bands, crowded buckets cut into bounded sub-buckets.
+    # Candidates across groups: LSH bands, crowded buckets split further.
     banded = groups.select(
         "group",
         "size",
@@ -89,9 +120,9 @@ def similar_people_minhash(
         ).alias("bk"),
     ).select("group", "size", "bk.band", "bk.key")
     sizes = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"))
-    placed = banded.join(sizes.where(F.col("n") > 1), ["band", "key"]).withColumn(
-        "sub", F.pmod(F.xxhash64("group"), F.ceil(F.col("n") / F.lit(max_bucket)).cast("long"))
-    )
+    met = banded.join(sizes.where(F.col("n") > 1), ["band", "key"])
+    roomy = met.where(F.col("n") <= max_bucket).select("group", "size", "band", "key", F.lit(0).alias("sub"))
+    placed = roomy.unionByName(_split(met.where(F.col("n") > max_bucket), groups, hashes, rows, max_bucket))
     left = placed.select("band", "key", "sub", F.col("group").alias("g1"), F.col("size").alias("s1"))
     right = placed.select("band", "key", "sub", F.col("group").alias("g2"), F.col("size").alias("s2"))
     candidates = (

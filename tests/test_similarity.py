@@ -6,6 +6,7 @@ import datetime as dt
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 
 from rapport import schemas
 from rapport.plans.similarity import similar_people_minhash
@@ -68,3 +69,14 @@ def test_crowd_with_one_identical_set(spark):
     ]
     assert sorted(s for _, s, _ in got[700])[:2] == [701, 702]
     assert all(sim == 1.0 for _, s, sim in got[700] if s in (701, 702))
+
+
+@pytest.mark.parametrize("crowd", [150, 3000])
+def test_close_pairs_are_found_in_any_crowd(spark, crowd):
+    # Made-up listings: everybody lists 30 common friends and 12 of their own; planted pairs differ in one friend.
+    pairs = [(p, f) for p in range(crowd) for f in range(10**6, 10**6 + 30)]
+    pairs += [(p, 2 * 10**6 + 12 * (p // 2 if p < 100 else p) + i) for p in range(crowd) for i in range(12)]
+    pairs += [(p, 10**7 + p) for p in range(100)]
+    listings = spark.createDataFrame(pairs, "person_id long, my_friend long")
+    best = {(r.person_id, r.similar_person) for r in similar_people_minhash(listings).where("person_id < 100").collect()}
+    assert sum((p, p ^ 1) in best for p in range(100)) >= 95
