@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rapport.jobs import output_dir
 from rapport.operators.graph import friend_degree
+from rapport.plans.reconciliation import export_period, reconcile_visits
 from rapport.sinks.tsv import read_tsv, write_tsv
 from rapport.sources import tables
 from rapport.sources.export_lines import accepted_rows, export_lines, line_report, parse_lines, rejected_lines
@@ -87,3 +88,24 @@ def export_friend_degree_tsv(spark: SparkSession, root: str, out: str | None = N
     degrees = friend_degree(tables.friendships(spark, root))
     write_tsv(degrees, path, sort_by_text="person_id")
     return read_back_with_position(spark, path, degrees.schema)
+
+
+def reconcile_visit_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Compare the visit export files with the stored visits: missing, extra and different ones.
+
+    Accepted lines are stored under ``accepted``; rejected lines and those
+    without a visit id, which match nothing, under ``rejected``.
+    """
+    base = output_dir(spark, "reconcile_visit_exports", out)
+    lines = export_lines(tables.visit_exports(spark, root), "access_logs")
+    parsed = parse_lines(lines, "access_logs").persist()
+    try:
+        accepted = accepted_rows(parsed, "access_logs").where("access_id IS NOT NULL")
+        accepted.write.parquet(f"{base}/accepted")
+        unnamed = parsed.where("line_class = 'accepted' AND access_id IS NULL")
+        unnamed = unnamed.select("file", "line_no", "line", F.lit("no visit id").alias("reason"))
+        rejected_lines(parsed).unionByName(unnamed).write.parquet(f"{base}/rejected")
+    finally:
+        parsed.unpersist()
+    exported = spark.read.schema(accepted.schema).parquet(f"{base}/accepted")
+    return reconcile_visits(exported, tables.access_logs(spark, root), *export_period(lines))

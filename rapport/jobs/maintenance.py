@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rapport.jobs import output_dir
+from rapport.plans import erasure
 from rapport.plans import history as hp
 from rapport.plans import loading
 from rapport.sinks.tables import read_current, write_next
@@ -73,3 +74,20 @@ def append_access_logs_incremental(spark: SparkSession, root: str, table: str |
     path = output_dir(spark, "access_logs_loaded", table)
     loading.load_arrival_days(spark, tables.access_logs(spark, root), path)
     return loading.read_loaded(spark, path)
+
+
+def erase_deleted_people(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write profiles, friendships and visits without people whose account was deleted; report what was removed.
+
+    The cleaned tables lie in the output folder under their usual names, the
+    report beside them in ``erased``.
+    """
+    base = output_dir(spark, "erase_deleted_people", out)
+    rows = {name: tables.read_table(spark, root, name) for name in erasure.PERSON_COLUMNS}
+    report = erasure.erasure_report(erasure.deleted_people(tables.profile_changes(spark, root)), rows)
+    report.write.parquet(f"{base}/erased")
+    report = spark.read.schema(report.schema).parquet(f"{base}/erased")
+    for name, columns in erasure.PERSON_COLUMNS.items():
+        kept = erasure.without_people(rows[name], report.select("person_id"), columns)
+        kept.write.parquet(tables.table_path(base, name))
+    return report

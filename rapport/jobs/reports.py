@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rapport.plans import friendships as fp
+from rapport.plans import history as hp
 from rapport.plans import profiles as pp
 from rapport.plans import social as sp
 from rapport.plans import visits as vp
@@ -170,3 +171,30 @@ def mean_degree_by_country(spark: SparkSession, root: str) -> DataFrame:
     return sp.mean_degree_by_country(
         tables.friendships(spark, root), tables.profiles(spark, root), tables.countries(spark, root)
     )
+
+
+# Digests and enriched visits
+
+
+def weekly_page_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly digest for page owners: visits, visitors, newcomers, the week before, the keenest visitor."""
+    return vp.weekly_page_digest(tables.access_logs(spark, root))
+
+
+def monthly_visit_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly visits and visitors by the page owner's country and access type, with subtotals."""
+    return vp.monthly_visit_report(
+        tables.access_logs(spark, root), tables.profiles(spark, root), tables.countries(spark, root)
+    )
+
+
+def friendship_origin_visits(spark: SparkSession, root: str) -> DataFrame:
+    """The last visit to the friend's page before each friendship began."""
+    return sp.friendship_origin_visits(tables.friendships(spark, root), tables.access_logs(spark, root))
+
+
+def enrich_visits_with_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Visits with both people's profiles as they stood at the time."""
+    return hp.enrich_visits_with_profiles(
+        tables.access_logs(spark, root), tables.profiles(spark, root), tables.profile_changes(spark, root)
+    )

@@ -163,3 +163,35 @@ def mean_degree_by_country(friendships: DataFrame, profiles: DataFrame, countrie
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("people"), F.avg("degree").alias("mean_degree"))
     )
+
+
+def friendship_origin_visits(friendships: DataFrame, access_logs: DataFrame) -> DataFrame:
+    """For every listing, the person's last visit to the friend's page before the friendship began.
+
+    Visits are reduced to one row per pair and day before they meet the start
+    dates, so a pair that is listed often and visited often stays small.
+    """
+    listings = friendships.select("friend_rel", "person_id", "my_friend", "friends_since").dropDuplicates(["friend_rel"])
+    pair = ["person_id", "my_friend"]
+    starts = listings.where("friends_since IS NOT NULL").select(*pair, "friends_since").distinct()
+    visits = access_logs.where("access_time IS NOT NULL").select(
+        F.col("by_who").alias("person_id"), F.col("what_page").alias("my_friend"), "access_id", "access_time"
+    )
+    visits = visits.join(starts, pair, "left_semi").dropDuplicates(["access_id"])
+    days = visits.groupBy(*pair, F.to_date("access_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.struct("access_time", "access_id")).alias("last")
+    )
+    preceding = (
+        starts.join(days, pair)
+        .where(F.col("day") < F.col("friends_since"))
+        .groupBy(*pair, "friends_since")
+        .agg(F.sum("n").alias("visits_before"), F.max("last").alias("last"))
+    )
+    return listings.join(preceding, [*pair, "friends_since"], "left").select(
+        "friend_rel",
+        *pair,
+        "friends_since",
+        "last.access_id",
+        "last.access_time",
+        F.coalesce("visits_before", F.lit(0)).cast("bigint").alias("visits_before"),
+    )

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rapport.functions import access_type_key, date_literal, ntz_literal
 from rapport.operators.graph import pair_directions
-from rapport.operators.profiles import one_profile_per_person
+from rapport.operators.profiles import one_profile_per_person, with_country
 from rapport.operators.ranking import above_mean
 
 
@@ -184,3 +184,66 @@ def weekly_retention_cohorts(access_logs: DataFrame, start: str = "2026-01-01",
     return joined.groupBy(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     ).agg(F.count(F.lit(1)).alias("visitors"))
+
+
+def weekly_page_digest(access_logs: DataFrame) -> DataFrame:
+    """Per page and week (from Monday): visits, visitors, newcomers, the week before and the keenest visitor.
+
+    Visits are counted per page, visitor and week first.  Everything later
+    meets at most one row per visitor and week, and the window over a page
+    only one row per week, however busy the page is.
+    """
+    visits = distinct_visits(access_logs.select("access_id", "by_who", "what_page", "access_time"))
+    day = F.to_date("access_time")
+    per_visitor = (
+        visits.where(F.col("access_time").isNotNull())
+        .groupBy("what_page", "by_who", F.date_sub(day, F.weekday(day)).alias("week"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("first_week", F.min("week").over(Window.partitionBy("what_page", "by_who")))
+    )
+    weeks = per_visitor.groupBy("what_page", "week").agg(
+        F.sum("n").alias("visits"),
+        F.count(F.lit(1)).alias("visitors"),
+        F.count_if(F.col("week") == F.col("first_week")).alias("new_visitors"),
+        F.min(F.struct((-F.col("n")).alias("fewer"), "by_who")).alias("top"),
+    )
+    before = F.lag(F.struct("week", "visits")).over(Window.partitionBy("what_page").orderBy("week"))
+    follows = F.col("before.week") == F.date_sub("week", 7)
+    return weeks.withColumn("before", before).select(
+        "what_page",
+        "week",
+        "visits",
+        "visitors",
+        "new_visitors",
+        F.when(follows, F.col("before.visits")).otherwise(F.lit(0)).cast("bigint").alias("previous_visits"),
+        F.col("top.by_who").alias("top_visitor"),
+        (-F.col("top.fewer")).alias("top_visits"),
+    )
+
+
+def monthly_visit_report(access_logs: DataFrame, profiles: DataFrame, countries: DataFrame) -> DataFrame:
+    """Visits and distinct visitors by month, page owner's country and access type, with subtotals.
+
+    ``level`` says how many of the three columns a row is split by; the others
+    are NULL.  Visits are counted per cell and visitor before the subtotals are
+    formed, so each level counts a visitor once without keeping sets of ids.
+    """
+    owners = with_country(one_profile_per_person(profiles), countries)
+    visits = distinct_visits(access_logs.select("access_id", "by_who", "what_page", "access_type", "access_time"))
+    cells = (
+        visits.join(owners.select(F.col("person_id").alias("what_page"), "country"), "what_page", "left")
+        .groupBy(
+            F.trunc("access_time", "month").alias("month"),
+            "country",
+            access_type_key("access_type").alias("access_type"),
+            "by_who",
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    split_by = ["month", "country", "access_type"]
+    sets = [[*split_by[:level], "by_who"] for level in range(len(split_by) + 1)]
+    unused = sum((F.grouping(name).cast("int") for name in split_by), F.lit(0))
+    per_visitor = cells.groupingSets(sets, *split_by, "by_who").agg(
+        (F.lit(len(split_by)) - unused).alias("level"), F.sum("n").alias("n")
+    )
+    return per_visitor.groupBy("level", *split_by).agg(F.sum("n").alias("visits"), F.count("by_who").alias("visitors"))

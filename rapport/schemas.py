@@ -80,4 +80,6 @@ TABLES = {
     "profile_changes": PROFILE_CHANGES,
     "csv_lines": CSV_LINES,
     "countries": COUNTRIES,
+    "club_friendships": FRIENDSHIPS,
+    "visit_exports": CSV_LINES,
 }

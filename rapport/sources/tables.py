@@ -43,3 +43,11 @@ def csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def countries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "countries")
+
+
+def club_friendships(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "club_friendships")
+
+
+def visit_exports(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "visit_exports")

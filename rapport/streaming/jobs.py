@@ -91,23 +91,31 @@ def stream_hourly_page_visits(spark: SparkSession, root: str, out: str | None =
 def stream_hourly_page_visits_watermarked(
     spark: SparkSession, root: str, out: str | None = None, delay: str = "24 hours", max_clock_skew: str = "5 minutes"
 ) -> DataFrame:
-    """Hourly visits per page, with hours closed ``delay`` behind the latest event time.
-
-    Rows whose visit time is later than their arrival (plus ``max_clock_skew``)
-    are dropped first: a garbage future time would otherwise move the
-    watermark ahead and discard every later row.  Rows arriving after their
-    hour closed are dropped; state for closed hours and seen ids is released.
+    """Hourly visits per page; an hour closes ``delay`` after its end, and visits received later are dropped.
+
+    Lateness is decided by each row's own arrival time, so the result does not
+    depend on how the rows are spread over files.  The watermark only releases
+    state: it stays an hour and the clock skew further behind, so that it
+    never drops a visit that came in time.  Visits timed after their arrival
+    (plus ``max_clock_skew``) would move it ahead; they are stored under
+    ``impossible_times`` instead.
     """
     base = output_dir(spark, "stream_hourly_watermarked", out)
-    plausible = F.col("access_time") <= F.col("received_at") + F.expr(f"INTERVAL {max_clock_skew}")
+    log = stream_table(spark, root, "access_logs")
+    latest = F.col("received_at") + F.expr(f"INTERVAL {max_clock_skew}")
+    aside = log.where(F.col("access_time") > latest)
+    store = aside.writeStream.foreachBatch(lambda rows, batch: write_updates(rows, batch, f"{base}/impossible_times"))
+    run_to_end(store, _checkpoint(f"{base}/impossible"))
+    hour = 3_600_000_000
+    hour_end = sq.micros("access_time") - F.pmod(sq.micros("access_time"), F.lit(hour)) + hour
+    in_time = F.unix_micros(F.timestamp_micros(sq.micros("received_at")) - F.expr(f"INTERVAL {delay}")) <= hour_end
     # Watermarks need a zoned timestamp: the wall-clock time is encoded as the
     # instant with the same epoch microseconds, and window bounds are decoded
     # the same way, so no time zone (or daylight-saving gap) is involved.
     visits = (
-        stream_table(spark, root, "access_logs")
-        .where(F.col("access_time").isNotNull() & plausible)
+        log.where((F.col("access_time") <= latest) & in_time)
         .withColumn("event_time", F.timestamp_micros(sq.micros("access_time")))
-        .withWatermark("event_time", delay)
+        .withWatermark("event_time", f"{delay} 1 hour {max_clock_skew}")
         .dropDuplicatesWithinWatermark(["access_id"])
     )
     hourly = visits.groupBy("what_page", F.window("event_time", "1 hour").alias("w")).agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,13 +54,27 @@ def test_stop_and_restart_gives_one_run_result(spark, tables_root, scratch, name
     job(spark, landing, out=out)
     land(folder, chunks[1])
     land(folder, chunks[2])
-    restarted = bag(job(spark, landing, out=out).collect())
-    if name == "stream_hourly_page_visits_watermarked":
-        # Across micro-batches the watermark moves, so rows behind it may be dropped: never more visits.
-        full = {k[:2]: k[3] for k in whole}
-        assert all(k[:2] in full and k[3] <= full[k[:2]] for k in restarted)
-    else:
-        assert restarted == whole
+    assert bag(job(spark, landing, out=out).collect()) == whole
+
+
+def test_hours_close_a_day_after_their_end(spark, tables_root, scratch):
+    visits = {}
+    for row in pq.read_table(f"{tables_root}/access_logs.parquet").to_pylist():
+        visits[row["access_id"]] = row
+    expected = Counter()
+    for row in visits.values():
+        time, received = row["access_time"], row["received_at"]
+        if time is None or time > received + dt.timedelta(minutes=5):
+            continue
+        hour = time.replace(minute=0, second=0, microsecond=0)
+        if received <= hour + dt.timedelta(hours=25):
+            expected[row["what_page"], hour] += 1
+    late = len(visits) - sum(expected.values())
+    assert late > 0
+    got = sj.stream_hourly_page_visits_watermarked(spark, tables_root, out=scratch).collect()
+    assert {(r.what_page, r.window_start): r.visits for r in got} == expected
+    aside = spark.read.parquet(f"{scratch}/impossible_times")
+    assert aside.count() > 0 and aside.where("access_time <= received_at").count() == 0
 
 
 def test_friend_degree_and_profile_upsert_restart(spark, tables_root, scratch):
