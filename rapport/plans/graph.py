@@ -21,6 +21,11 @@ from rapport.operators.ranking import top_k_per_group
 DAMPING = 0.85
 
 
+def prepared_edges(friendships: DataFrame) -> DataFrame:
+    """The simple undirected graph in both directions, stored once for all rounds of an iterative job."""
+    return materialize(graph.both_directions(graph.undirected_edges(friendships)))
+
+
 # Connected components
 
 
@@ -33,25 +38,21 @@ def connected_components(friendships: DataFrame) -> DataFrame:
     component, so at the fixed point every component carries its minimum.
     Jumping makes long chains converge in logarithmically many rounds.
     """
-    edges = graph.both_directions(graph.undirected_edges(friendships))
-    labels = materialize(graph.vertices(friendships).select(F.col("person_id").alias("v"), F.col("person_id").alias("label")))
+    edges = prepared_edges(friendships)
+    labels = graph.vertices(friendships).select(F.col("person_id").alias("v"), F.col("person_id").alias("label"))
+    # All labels are still the vertices themselves, so the first offers need no join.
+    offered = edges.groupBy(F.col("dst").alias("v")).agg(F.min("src").alias("offer"))
     while True:
-        offered = edges.join(labels.withColumnRenamed("v", "src"), "src").groupBy(F.col("dst").alias("v")).agg(
-            F.min("label").alias("offer")
+        stepped = labels.join(offered, "v", "left").select(
+            "v", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
         )
-        stepped = labels.join(offered, "v", "left").select("v", F.least("label", F.coalesce("offer", "label")).alias("label"))
         parents = stepped.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parents, "label").select("v", F.col("grand").alias("label"))
-        jumped = materialize(jumped)
-        # A full aggregate (not a limit) so the round's cache is built completely.
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "v")
-            .agg(F.count_if(F.col("label") != F.col("old")))
-            .first()[0]
-        )
-        labels = jumped
-        if changed == 0:
+        jumped = materialize(stepped.join(parents, "label").select("v", F.col("grand").alias("label"), "old"))
+        labels = jumped.drop("old")
+        if jumped.agg(F.count_if(F.col("label") != F.col("old"))).first()[0] == 0:
             break
+        known = labels.withColumnRenamed("v", "src")
+        offered = edges.join(known, "src").groupBy(F.col("dst").alias("v")).agg(F.min("label").alias("offer"))
     return labels.select(F.col("v").alias("person_id"), F.col("label").alias("component"))
 
 
@@ -142,28 +143,21 @@ def visit_pagerank(access_logs: DataFrame) -> DataFrame:
 def hops_from_person(friendships: DataFrame, source: int) -> DataFrame:
     """Least number of links from ``source`` to every vertex it reaches (direction ignored).
 
-    Breadth-first search: each round expands the frontier by one hop and
-    removes vertices already reached.  Rounds equal the source's eccentricity.
+    Breadth-first search: each round expands the frontier by one hop.  A
+    neighbour of the frontier lies at most one hop nearer than it, so only the
+    last two rounds are looked through for vertices already reached.  Rounds
+    equal the source's eccentricity.
     """
-    edges = graph.both_directions(graph.undirected_edges(friendships))
-    start = graph.vertices(friendships).where(F.col("person_id") == F.lit(source)).select(
-        F.col("person_id").alias("v"), F.lit(0).alias("hops")
-    )
-    reached = materialize(start)
-    frontier = reached
-    hops = 0
-    while frontier.limit(1).count() > 0:
-        hops += 1
-        nxt = (
-            frontier.select(F.col("v").alias("src"))
-            .join(edges, "src")
-            .select(F.col("dst").alias("v"))
-            .distinct()
-            .join(reached, "v", "left_anti")
-            .withColumn("hops", F.lit(hops))
-        )
-        frontier = materialize(nxt)
-        reached = materialize(reached.unionByName(frontier))
+    edges = prepared_edges(friendships)
+    start = graph.vertices(friendships).where(F.col("person_id") == F.lit(source))
+    frontier = materialize(start.select(F.col("person_id").alias("v"), F.lit(0).alias("hops")))
+    reached = before = frontier
+    while not frontier.isEmpty():
+        found = frontier.select(F.col("v").alias("src"), (F.col("hops") + 1).alias("hops")).join(edges, "src")
+        found = found.select(F.col("dst").alias("v"), "hops").distinct()
+        recent = before.unionByName(frontier).select("v")
+        before, frontier = frontier, materialize(found.join(recent, "v", "left_anti"))
+        reached = reached.unionByName(frontier)
     return reached.select(F.col("v").alias("person_id"), F.col("hops").cast("int").alias("hops"))
 
 
@@ -179,7 +173,7 @@ def label_propagation_communities(friendships: DataFrame, rounds: int = 5) -> Da
     with partial aggregates, so a hub's many neighbours reduce to one row per
     distinct label before the choice.
     """
-    edges = graph.both_directions(graph.undirected_edges(friendships))
+    edges = prepared_edges(friendships)
     labels = materialize(graph.vertices(friendships).select(F.col("person_id").alias("v"), F.col("person_id").alias("label")))
     for _ in range(rounds):
         votes = (
@@ -205,7 +199,7 @@ def k_core_number(friendships: DataFrame) -> DataFrame:
     core number.  The h-index is computed from counts per (vertex, value), so
     no vertex's neighbour list is ever gathered in one place.
     """
-    edges = graph.both_directions(graph.undirected_edges(friendships))
+    edges = prepared_edges(friendships)
     degree = edges.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("core"))
     core = materialize(
         graph.vertices(friendships).select(F.col("person_id").alias("v")).join(degree, "v", "left").select(
