@@ -59,26 +59,15 @@ def exact_median(values: DataFrame, key: str, value: str, tiebreak: str) -> Data
     return middle.groupBy(key).agg(F.avg(value).alias("median"))
 
 
-def visitor_inter_visit_gaps(access_logs: DataFrame, in_memory_limit: int = 10_000) -> DataFrame:
-    """Per visitor with two or more timed visits: number, median and maximum of gaps in seconds.
+def visitor_inter_visit_gaps(access_logs: DataFrame) -> DataFrame:
+    """Per visitor with two or more timed visits: number, exact median and maximum of gaps in seconds.
 
-    The median is exact.  A visitor with at most ``in_memory_limit`` gaps
-    gets Spark's exact ``median`` aggregate, whose buffer holds that
-    visitor's values; larger visitors are ranked by the skew-safe ordered
-    scan instead, and that scan runs only if such visitors exist.
+    Gaps are ranked rather than gathered, so a visitor's gaps never have to fit in memory.
     """
     gaps = visit_gaps(access_logs).select("by_who", "access_id", "gap_micros")
     stats = gaps.groupBy("by_who").agg(F.count(F.lit(1)).alias("gaps"), F.max("gap_micros").alias("max_micros"))
-    large = stats.where(F.col("gaps") > in_memory_limit).select("by_who")
-    small_median = (
-        gaps.join(large, "by_who", "left_anti")
-        .groupBy("by_who")
-        .agg(F.median("gap_micros").alias("median"))
-    )
-    if large.limit(1).count() > 0:
-        big = exact_median(gaps.join(large, "by_who", "left_semi"), "by_who", "gap_micros", "access_id")
-        small_median = small_median.unionByName(big)
-    return stats.join(small_median, "by_who").select(
+    medians = exact_median(gaps, "by_who", "gap_micros", "access_id")
+    return stats.join(medians, "by_who").select(
         "by_who",
         "gaps",
         (F.col("median") / F.lit(1_000_000.0)).alias("median_gap_seconds"),

@@ -7,6 +7,7 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from rapport import schemas
 from rapport.plans import sequences as sq
@@ -117,8 +118,8 @@ def test_sessions_and_alerts(spark, rows):
     assert [(a.by_who, a.gap_seconds) for a in alerts] == [(3, 14 * 24 * 3600)]
 
 
-def test_median_paths_agree(spark, rows):
+def test_ranked_median_equals_the_median_aggregate(spark, rows):
     df = visits_df(spark, rows)
-    in_memory = {r.by_who: tuple(r) for r in sq.visitor_inter_visit_gaps(df).collect()}
-    ranked = {r.by_who: tuple(r) for r in sq.visitor_inter_visit_gaps(df, in_memory_limit=1).collect()}
-    assert in_memory == ranked
+    ranked = {r.by_who: r.median_gap_seconds for r in sq.visitor_inter_visit_gaps(df).collect()}
+    gathered = sq.visit_gaps(df).groupBy("by_who").agg(F.median("gap_micros").alias("median")).collect()
+    assert ranked == {r.by_who: r.median / 1e6 for r in gathered}
