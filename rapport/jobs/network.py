@@ -65,5 +65,5 @@ def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_people_minhash(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Each person's ten most similar people by friend-set Jaccard similarity (MinHash estimates)."""
+    """Each person's ten most similar people by friend-set Jaccard similarity."""
     return similarity.similar_people_minhash(tables.friendships(spark, root), k)

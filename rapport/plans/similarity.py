@@ -1,4 +1,4 @@
-"""People with similar friend sets, found with MinHash sketches.
+"""People with similar friend sets.
 
 A person's friend set is the distinct people they list (self-listing
 aside).  The result is each person's ``k`` most similar other people by
@@ -7,93 +7,99 @@ Jaccard similarity of friend sets, among those at or above a threshold.
 Two things would make pair generation quadratic, and both are avoided:
 
 * Many people can list exactly the same set (everyone who lists only one
-  prominent person).  Identical sets are grouped by an exact fingerprint of
-  the sorted set; inside a group every pair has similarity 1, so a member's
-  best partners are simply the group's smallest other ids, found with a
-  per-group top-k instead of pairs.
-* Distinct sets are paired by locality-sensitive hashing: signatures of
-  ``bands * rows`` minimum hashes are cut into bands, and sets sharing a
-  band's values become candidates.  A bucket with more than ``max_bucket``
-  groups is split by further minimum hashes, as many as it takes, so the
-  closer two sets are, the likelier they stay together, and every band gives
-  them another chance.  Similarity is then estimated as the share of equal
-  signature values.  Sets that agree in all of them are equally similar to
-  each other, so each only meets some of those.
+  prominent person).  Identical sets are grouped, and only one member of each
+  group is compared with others.
+* Different sets are only compared when they can be similar.  With all friends
+  in one common order, rarely listed ones first, two similar sets share one
+  of the first few friends of each; how few follows from their sizes.  A
+  hashed sketch of each set then bounds from below how many friends differ.
+
+Neither step loses a pair, and what is left is compared exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rapport.operators.iterate import materialize
 from rapport.operators.ranking import top_k_per_group
 
-# How many hashes beyond the band's own a crowded bucket is split by, tried in turn; then by all.
-SPLITS = (1, 3, 7, 15, 31)
+# 64-bit words of a set's sketch.
+SKETCH_WORDS = 4
+# Smallest set size of each size band: single sizes first, then steps of a quarter.
+BANDS = [1, 2, 3, 4]
+while BANDS[-1] < 1 << 31:
+    BANDS.append(BANDS[-1] * 5 // 4)
 
 
-def _signatures(friendships: DataFrame, n_hashes: int) -> DataFrame:
-    """Per person: set fingerprint, set size and ``n_hashes`` minimum hashes of the friend set."""
+def _friend_sets(friendships: DataFrame) -> DataFrame:
+    """Per person the distinct friends, rarely listed ones first; equal sets give equal arrays."""
     pairs = friendships.where(F.col("person_id") != F.col("my_friend")).select("person_id", "my_friend").distinct()
-    mins = [F.min(F.xxhash64("my_friend", F.lit(i))).alias(f"h{i}") for i in range(n_hashes)]
-    return pairs.groupBy("person_id").agg(
-        F.xxhash64(F.array_sort(F.collect_list("my_friend"))).alias("fingerprint"),
-        F.count(F.lit(1)).alias("size"),
-        *mins,
-    )
+    listed = pairs.groupBy("my_friend").agg(F.count(F.lit(1)).alias("listed"))
+    ordered = F.array_sort(F.collect_list(F.struct("listed", "my_friend")))
+    return pairs.join(listed, "my_friend").groupBy("person_id").agg(ordered["my_friend"].alias("friends"))
 
 
-def _split(crowded: DataFrame, groups: DataFrame, hashes: list[str], rows: int, max_bucket: int) -> DataFrame:
-    """Split buckets by the hashes after their band's, each part by no more than brings it down to ``max_bucket``.
+def _sketch(friends: Column) -> Column:
+    """Bits that each say whether an odd number of friends falls on them; every differing bit is a differing friend."""
+    empty = F.array(*[F.lit(0).cast("long")] * SKETCH_WORDS)
 
-    Members of a part agree in all the hashes before, so they see the same
-    counts and choose the same split.
-    """
-    n = len(hashes)
-    depths = [*(d for d in SPLITS if d < n - rows), n - rows]
-    signature = groups.select("group", F.array(*hashes, *hashes).alias("hashes"))
-    after_band = (F.col("band") + 1) * rows + 1
-    parts = [
-        F.struct(F.lit(d).alias("depth"), F.xxhash64("key", F.slice("hashes", after_band, F.lit(d))).alias("part"))
-        for d in depths
-    ]
-    tried = crowded.select("group", "size", "band", "key").join(signature, "group")
-    tried = tried.select("group", "size", "band", "key", F.inline(F.array(*parts)))
-    counts = tried.groupBy("band", "depth", "part").agg(F.count(F.lit(1)).alias("n"))
-    fits = (F.col("n") <= max_bucket) | (F.col("depth") == depths[-1])
-    chosen = (
-        tried.join(counts, ["band", "depth", "part"])
-        .where(fits)
-        .groupBy("group", "size", "band")
-        .agg(F.min(F.struct("depth", "part", "n")).alias("c"))
+    def flip(words: Column, friend: Column) -> Column:
+        at = F.pmod(F.xxhash64(friend), F.lit(64 * SKETCH_WORDS)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), at % 64)
+        return F.transform(words, lambda word, i: F.when(i == F.floor(at / 64), word.bitwiseXOR(bit)).otherwise(word))
+
+    return F.aggregate(friends, empty, flip)
+
+
+def _band(size: Column) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, BANDS)), lambda least: least <= size))
+
+
+def _similar_sets(groups: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of different sets at or above the threshold: ``g1 < g2`` and their exact ``similarity``."""
+    n = F.col("size")
+    sets = groups.select("group", "friends", F.size("friends").alias("size"))
+    sets = sets.select("group", "friends", "size", _sketch(F.col("friends")).alias("sketch"), _band(n).alias("band"))
+    # The small constant keeps rounding errors from excluding a pair right at the threshold.
+    smallest, largest = F.ceil(n * threshold - 1e-6), F.floor(n / threshold + 1e-6)
+    met = sets.withColumn("other", F.explode(F.sequence(_band(smallest), _band(largest))))
+    least = F.greatest(smallest, F.element_at(F.array(*map(F.lit, BANDS)), F.col("other")))
+    common = F.ceil((n + least) * (threshold / (1 + threshold)) - 1e-6)
+    first = F.slice("friends", F.lit(1), F.greatest(n - common + 1, F.lit(0)).cast("int"))
+    met = met.select("group", "size", "sketch", "band", "other", F.explode(first).alias("friend"))
+
+    x, y = (met.select("friend", *[F.col(c).alias(f"{c}{i}") for c in ("group", "size", "sketch", "band", "other")]) for i in (1, 2))
+    differ = sum(F.bit_count(F.col("sketch1")[i].bitwiseXOR(F.col("sketch2")[i])) for i in range(SKETCH_WORDS))
+    candidates = (
+        x.where("band1 <= other1")
+        .join(y, (x["friend"] == y["friend"]) & (F.col("band1") == F.col("other2")) & (F.col("other1") == F.col("band2")))
+        .where((F.col("band1") < F.col("band2")) | (F.col("group1") < F.col("group2")))
+        .where(differ * (1 + threshold) <= (F.col("size1") + F.col("size2")) * (1 - threshold) + 1e-6)
+        .select(F.least("group1", "group2").alias("g1"), F.greatest("group1", "group2").alias("g2"))
+        .distinct()
     )
-    sub = F.pmod(F.xxhash64("group"), F.ceil(F.col("c.n") / F.lit(max_bucket)).cast("long")).cast("int")
-    return chosen.select("group", "size", "band", F.col("c.part").alias("key"), sub.alias("sub"))
-
-
-def similar_people_minhash(
-    friendships: DataFrame,
-    k: int = 10,
-    threshold: float = 0.5,
-    bands: int = 16,
-    rows: int = 4,
-    max_bucket: int = 200,
-) -> DataFrame:
+    shared = F.size(F.array_intersect("a", "b"))
+    return (
+        candidates.join(groups.select(F.col("group").alias("g1"), F.col("friends").alias("a")), "g1")
+        .join(groups.select(F.col("group").alias("g2"), F.col("friends").alias("b")), "g2")
+        .select("g1", "g2", (shared / (F.size("a") + F.size("b") - shared)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def similar_people_minhash(friendships: DataFrame, k: int = 10, threshold: float = 0.5) -> DataFrame:
     """Each person's ``k`` most similar people by friend-set Jaccard similarity (``>= threshold``).
 
     Columns ``person_id, rank, similar_person, similarity``; ranked by
-    similarity descending, then smaller id.  Identical sets have similarity
-    exactly 1; other similarities are MinHash estimates from
-    ``bands * rows`` hashes.
+    similarity descending, then smaller id.
     """
-    n = bands * rows
-    sig = _signatures(friendships, n)
-    hashes = [f"h{i}" for i in range(n)]
-    # Identical sets: one group per fingerprint (and size), represented by its smallest member.
-    groups = sig.groupBy("fingerprint", "size").agg(
-        F.min("person_id").alias("group"), *[F.first(h).alias(h) for h in hashes]
-    )
-    members = sig.select("person_id", "fingerprint", "size").join(groups.select("fingerprint", "size", "group"), ["fingerprint", "size"])
+    sets = materialize(_friend_sets(friendships))
+    # Identical sets: one group, represented by its smallest member.
+    groups = materialize(sets.groupBy("friends").agg(F.min("person_id").alias("group")))
+    members = sets.join(groups, "friends").select("person_id", "group")
+    scored = _similar_sets(groups, threshold)
 
     # Candidates inside a group: its k + 1 smallest members, similarity 1.
     smallest = top_k_per_group(members, ["group"], [F.asc("person_id")], k + 1, rank="_r").select(
@@ -105,46 +111,6 @@ def similar_people_minhash(
         .where(F.col("person_id") != F.col("similar_person"))
         .select("person_id", "similar_person", F.lit(1.0).alias("similarity"))
     )
-
-    # Candidates across groups: LSH bands, crowded buckets split further.
-    banded = groups.select(
-        "group",
-        "size",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(h) for h in hashes[b * rows : (b + 1) * rows]]).alias("key"))
-                    for b in range(bands)
-                ]
-            )
-        ).alias("bk"),
-    ).select("group", "size", "bk.band", "bk.key")
-    sizes = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"))
-    met = banded.join(sizes.where(F.col("n") > 1), ["band", "key"])
-    roomy = met.where(F.col("n") <= max_bucket).select("group", "size", "band", "key", F.lit(0).alias("sub"))
-    placed = roomy.unionByName(_split(met.where(F.col("n") > max_bucket), groups, hashes, rows, max_bucket))
-    left = placed.select("band", "key", "sub", F.col("group").alias("g1"), F.col("size").alias("s1"))
-    right = placed.select("band", "key", "sub", F.col("group").alias("g2"), F.col("size").alias("s2"))
-    candidates = (
-        left.join(right, ["band", "key", "sub"])
-        .where(F.col("g1") < F.col("g2"))
-        # Jaccard of sets of sizes s1 <= s2 is at most s1 / s2.
-        .where(F.least("s1", "s2") >= F.lit(threshold) * F.greatest("s1", "s2"))
-        .select("g1", "g2")
-        .distinct()
-    )
-    sig1 = groups.select(F.col("group").alias("g1"), F.array(*hashes).alias("a"))
-    sig2 = groups.select(F.col("group").alias("g2"), F.array(*hashes).alias("b"))
-    scored = (
-        candidates.join(sig1, "g1")
-        .join(sig2, "g2")
-        .select(
-            "g1",
-            "g2",
-            (F.size(F.filter(F.arrays_zip("a", "b"), lambda z: z["a"] == z["b"])) / F.lit(float(n))).alias("similarity"),
-        )
-        .where(F.col("similarity") >= F.lit(threshold))
-    )
     group_links = scored.unionByName(scored.select(F.col("g2").alias("g1"), F.col("g1").alias("g2"), "similarity"))
     # Each related group offers its k smallest members, and each group keeps only its best k
     # offers before they meet its members: at most 2k candidates per person, however large

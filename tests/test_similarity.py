@@ -1,4 +1,4 @@
-"""Similar friend sets: MinHash results against exact Jaccard similarity computed in plain Python."""
+"""Similar friend sets: results against exact Jaccard similarity computed in plain Python."""
 
 from __future__ import annotations
 
@@ -36,12 +36,12 @@ def test_against_exact_jaccard(spark, tables_root):
         true = jaccard(sets[r.person_id], sets[r.similar_person])
         if r.similarity == 1.0:
             assert sets[r.person_id] == sets[r.similar_person]
-        assert abs(true - r.similarity) <= 0.25
+        assert r.similarity == true >= 0.5
         per_person[r.person_id].append(r)
     for items in per_person.values():
         items.sort(key=lambda r: r.rank)
         assert len(items) <= 10 and [r.rank for r in items] == list(range(1, len(items) + 1))
-    # Recall: people with a partner of true similarity >= 0.8 (found through shared friends) are reported.
+    # Everybody with a partner at the threshold or above (found through shared friends) is reported.
     listers = defaultdict(set)
     for p, s in sets.items():
         for f in s:
@@ -49,10 +49,9 @@ def test_against_exact_jaccard(spark, tables_root):
     strong = set()
     for p, s in sets.items():
         near = set().union(*(listers[f] for f in s)) - {p}
-        if any(jaccard(s, sets[q]) >= 0.8 for q in near):
+        if any(jaccard(s, sets[q]) >= 0.5 for q in near):
             strong.add(p)
-    found = sum(1 for p in strong if p in per_person)
-    assert found >= 0.9 * len(strong)
+    assert set(per_person) == strong
 
 
 def test_crowd_with_one_identical_set(spark):
@@ -67,7 +66,8 @@ def test_crowd_with_one_identical_set(spark):
     assert sorted(got[105]) == [(1, 100, 1.0), (2, 101, 1.0), (3, 102, 1.0), (4, 103, 1.0), (5, 104, 1.0)] + [
         (6 + i, 106 + i, 1.0) for i in range(5)
     ]
-    assert sorted(s for _, s, _ in got[700])[:2] == [701, 702]
+    # Whoever lists only person 1 shares half of the union, so they follow.
+    assert [s for _, s, _ in sorted(got[700])] == [701, 702, *range(100, 108)]
     assert all(sim == 1.0 for _, s, sim in got[700] if s in (701, 702))
 
 
