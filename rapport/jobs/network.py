@@ -64,6 +64,6 @@ def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
     return gp.two_hop_reach(tables.friendships(spark, root))
 
 
-def similar_people_minhash(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Each person's ten most similar people by friend-set Jaccard similarity."""
-    return similarity.similar_people_minhash(tables.friendships(spark, root), k)
+def similar_people_minhash(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """All pairs of people with similar friend sets (Jaccard), one person standing for each identical set."""
+    return similarity.similar_people_minhash(tables.friendships(spark, root), threshold)

@@ -1,14 +1,14 @@
 """People with similar friend sets.
 
 A person's friend set is the distinct people they list (self-listing
-aside).  The result is each person's ``k`` most similar other people by
-Jaccard similarity of friend sets, among those at or above a threshold.
+aside).  Two people are similar when the Jaccard similarity of their friend
+sets is at or above a threshold.
 
 Two things would make pair generation quadratic, and both are avoided:
 
 * Many people can list exactly the same set (everyone who lists only one
-  prominent person).  Identical sets are grouped, and only one member of each
-  group is compared with others.
+  prominent person).  One of them stands for all, and only that one is
+  compared with others.
 * Different sets are only compared when they can be similar.  With all friends
   in one common order, rarely listed ones first, two similar sets share one
   of the first few friends of each; how few follows from their sizes.  A
@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rapport.operators.iterate import materialize
-from rapport.operators.ranking import top_k_per_group
 
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 4
@@ -89,40 +88,16 @@ def _similar_sets(groups: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_people_minhash(friendships: DataFrame, k: int = 10, threshold: float = 0.5) -> DataFrame:
-    """Each person's ``k`` most similar people by friend-set Jaccard similarity (``>= threshold``).
+def similar_people_minhash(friendships: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """All pairs of people with similar friend sets, told through one person for each different set.
 
-    Columns ``person_id, rank, similar_person, similarity``; ranked by
-    similarity descending, then smaller id.
+    Columns ``person_a, person_b, similarity`` with ``person_a < person_b``.
+    The smallest id among the people with one identical set stands for them
+    all: they are its partners at similarity 1.  Below 1, and down to
+    ``threshold``, both people stand for their sets, and the row holds for
+    everybody with these sets.
     """
     sets = materialize(_friend_sets(friendships))
-    # Identical sets: one group, represented by its smallest member.
     groups = materialize(sets.groupBy("friends").agg(F.min("person_id").alias("group")))
-    members = sets.join(groups, "friends").select("person_id", "group")
-    scored = _similar_sets(groups, threshold)
-
-    # Candidates inside a group: its k + 1 smallest members, similarity 1.
-    smallest = top_k_per_group(members, ["group"], [F.asc("person_id")], k + 1, rank="_r").select(
-        "group", F.col("person_id").alias("similar_person")
-    )
-    same = (
-        members.select("person_id", "group")
-        .join(smallest, "group")
-        .where(F.col("person_id") != F.col("similar_person"))
-        .select("person_id", "similar_person", F.lit(1.0).alias("similarity"))
-    )
-    group_links = scored.unionByName(scored.select(F.col("g2").alias("g1"), F.col("g1").alias("g2"), "similarity"))
-    # Each related group offers its k smallest members, and each group keeps only its best k
-    # offers before they meet its members: at most 2k candidates per person, however large
-    # a group is or however many groups are related to it.
-    offered = smallest.withColumnRenamed("group", "g2")
-    cross = group_links.join(offered, "g2").select("g1", "similar_person", "similarity")
-    cross_top = top_k_per_group(cross, ["g1"], [F.desc("similarity"), F.asc("similar_person")], k, rank="_r")
-    across = (
-        members.select("person_id", F.col("group").alias("g1"))
-        .join(cross_top.drop("_r"), "g1")
-        .select("person_id", "similar_person", "similarity")
-    )
-    best = same.unionByName(across).groupBy("person_id", "similar_person").agg(F.max("similarity").alias("similarity"))
-    top = top_k_per_group(best, ["person_id"], [F.desc("similarity"), F.asc("similar_person")], k)
-    return top.select("person_id", F.col("rank").cast("int").alias("rank"), "similar_person", "similarity")
+    same = sets.join(groups, "friends").where("group < person_id").select("group", "person_id", F.lit(1.0))
+    return same.union(_similar_sets(groups, threshold)).toDF("person_a", "person_b", "similarity")

@@ -29,29 +29,22 @@ def test_against_exact_jaccard(spark, tables_root):
     t = pq.read_table(f"{root}/friendships.parquet", columns=["person_id", "my_friend"]).to_pylist()
     sets = friend_sets((r["person_id"], r["my_friend"]) for r in t)
     listings = spark.read.schema(schemas.FRIENDSHIPS).parquet(f"{root}/friendships.parquet")
-    rows = similar_people_minhash(listings).collect()
-    assert rows
-    per_person = defaultdict(list)
-    for r in rows:
-        true = jaccard(sets[r.person_id], sets[r.similar_person])
-        if r.similarity == 1.0:
-            assert sets[r.person_id] == sets[r.similar_person]
-        assert r.similarity == true >= 0.5
-        per_person[r.person_id].append(r)
-    for items in per_person.values():
-        items.sort(key=lambda r: r.rank)
-        assert len(items) <= 10 and [r.rank for r in items] == list(range(1, len(items) + 1))
-    # Everybody with a partner at the threshold or above (found through shared friends) is reported.
+    found = {(r.person_a, r.person_b): r.similarity for r in similar_people_minhash(listings).collect()}
+    first, expected = {}, {}
+    for p in sorted(sets):
+        one = first.setdefault(frozenset(sets[p]), p)
+        if one != p:
+            expected[one, p] = 1.0
     listers = defaultdict(set)
-    for p, s in sets.items():
-        for f in s:
+    for p in first.values():
+        for f in sets[p]:
             listers[f].add(p)
-    strong = set()
-    for p, s in sets.items():
-        near = set().union(*(listers[f] for f in s)) - {p}
-        if any(jaccard(s, sets[q]) >= 0.5 for q in near):
-            strong.add(p)
-    assert set(per_person) == strong
+    for p in first.values():
+        for q in set().union(*(listers[f] for f in sets[p])):
+            if p < q and jaccard(sets[p], sets[q]) >= 0.5:
+                expected[p, q] = jaccard(sets[p], sets[q])
+    assert min(expected.values()) < 1.0
+    assert found == expected
 
 
 def test_crowd_with_one_identical_set(spark):
@@ -59,24 +52,17 @@ def test_crowd_with_one_identical_set(spark):
     pairs = [(p, 1) for p in range(100, 600)] + [(p, f) for p in (700, 701, 702) for f in (1, 2)]
     rows = [(i, a, b, dt.date(2020, 1, 1), "friend") for i, (a, b) in enumerate(pairs)]
     df = spark.createDataFrame(rows, schemas.FRIENDSHIPS)
-    got = defaultdict(list)
-    for r in similar_people_minhash(df).collect():
-        got[r.person_id].append((r.rank, r.similar_person, r.similarity))
-    assert sorted(got[100]) == [(i + 1, 101 + i, 1.0) for i in range(10)]
-    assert sorted(got[105]) == [(1, 100, 1.0), (2, 101, 1.0), (3, 102, 1.0), (4, 103, 1.0), (5, 104, 1.0)] + [
-        (6 + i, 106 + i, 1.0) for i in range(5)
-    ]
-    # Whoever lists only person 1 shares half of the union, so they follow.
-    assert [s for _, s, _ in sorted(got[700])] == [701, 702, *range(100, 108)]
-    assert all(sim == 1.0 for _, s, sim in got[700] if s in (701, 702))
+    got = sorted(map(tuple, similar_people_minhash(df).collect()))
+    assert got == [(100, p, 1.0) for p in range(101, 600)] + [(100, 700, 0.5), (700, 701, 1.0), (700, 702, 1.0)]
 
 
 @pytest.mark.parametrize("crowd", [150, 3000])
-def test_close_pairs_are_found_in_any_crowd(spark, crowd):
+def test_all_pairs_are_found_in_any_crowd(spark, crowd):
     # Made-up listings: everybody lists 30 common friends and 12 of their own; planted pairs differ in one friend.
     pairs = [(p, f) for p in range(crowd) for f in range(10**6, 10**6 + 30)]
     pairs += [(p, 2 * 10**6 + 12 * (p // 2 if p < 100 else p) + i) for p in range(crowd) for i in range(12)]
     pairs += [(p, 10**7 + p) for p in range(100)]
     listings = spark.createDataFrame(pairs, "person_id long, my_friend long")
-    best = {(r.person_id, r.similar_person) for r in similar_people_minhash(listings).where("person_id < 100").collect()}
-    assert sum((p, p ^ 1) in best for p in range(100)) >= 95
+    planted = "person_b < 100 AND person_a % 2 = 0 AND person_b = person_a + 1 AND similarity > 0.9"
+    found = similar_people_minhash(listings).selectExpr("count(*)", f"count_if({planted})").first()
+    assert tuple(found) == (crowd * (crowd - 1) // 2, 50)
