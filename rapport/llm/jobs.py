@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rapport
-from rapport.llm import boilerplate, byte_bpe, exact_dedup, jaccard_join, language_id, packing, passages, resharding, warc
+from rapport.llm import (
+    boilerplate,
+    byte_bpe,
+    exact_dedup,
+    filter_audit,
+    jaccard_join,
+    language_id,
+    packing,
+    passages,
+    resharding,
+    warc,
+)
 from rapport.llm.places import PARTS, running_total
 from rapport.session import new_work_dir
 from rapport.sources.tables import table_path
@@ -43,6 +54,10 @@ def pages(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(table_path(root, "pages"))
 
 
+def labels(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "labels")).selectExpr("doc_id", "int(quality) AS quality", "int(toxic) AS toxic")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Text of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
@@ -115,3 +130,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere too."""
     rows = passages.remove_repeated(documents(spark, root).select("doc_id", "text"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What every order of five quality filters removes from each source, step by step."""
+    return filter_audit.audit_filters(documents(spark, root), labels(spark, root))

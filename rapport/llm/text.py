@@ -10,6 +10,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rapport.session import new_work_dir
+
 # Bytes of text that one numpy step handles; longer documents are handled alone.
 BLOCK_BYTES = 2 << 20
 
@@ -19,6 +21,13 @@ _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared work folder and continue from there, so that nothing before is computed again."""
+    path = new_work_dir(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each slice holds at most ``limit`` bytes of text, or a single row."""
     for batch in batches:
