@@ -21,6 +21,7 @@ from rapport.llm import (
     packing,
     passages,
     resharding,
+    toxicity,
     warc,
 )
 from rapport.llm.places import PARTS, running_total
@@ -135,3 +136,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What every order of five quality filters removes from each source, step by step."""
     return filter_audit.audit_filters(documents(spark, root), labels(spark, root))
+
+
+def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """How likely each document is toxic, learned from three quarters of the labelled ones."""
+    remainder = "pmod(crc32(string(doc_id)), 4)"
+    scored = toxicity.score_toxicity(documents(spark, root).select("doc_id", "text"), labels(spark, root), f"{remainder} != 2")
+    held_out = F.coalesce(F.expr(f"{remainder} = 2"), F.lit(False)).alias("held_out")
+    return scored.select("doc_id", held_out, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
