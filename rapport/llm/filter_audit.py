@@ -10,19 +10,42 @@ of filters, so documents are read once, whatever the number of orders.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rapport.llm.term_matrix import dictionary, row_totals, term_matrix
-from rapport.llm.text import stored
+from rapport.llm.term_matrix import row_totals, term_matrix
+from rapport.llm.text import blocks, content, stored
 
 FILTERS = "ABCDE"
 MIN_WORDS = 50
 # Percentages: different words of all words, and capitals of all characters.
 MIN_DISTINCT, MAX_CAPITALS = 65, 5
-SYMBOLS = "[#$%&*|]"
+SYMBOLS = b"#$%&*|"
+
+
+def character_marks(documents: DataFrame) -> DataFrame:
+    """Add ``capitals`` (too many capitals from A to Z) and ``symbols`` (any of the symbols) to documents with a binary text."""
+    symbol = np.isin(np.arange(256), list(SYMBOLS))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            data, offsets = content(block.column("text"))
+
+            def number(of: np.ndarray) -> np.ndarray:
+                places = np.flatnonzero(of)
+                return np.diff(np.searchsorted(places, offsets))
+
+            characters = np.diff(offsets) - number(data & 0xC0 == 0x80)
+            capitals = 100 * number((data >= 65) & (data <= 90)) > MAX_CAPITALS * characters
+            marks = [pa.array(capitals), pa.array(number(symbol[data]) > 0)]
+            yield pa.record_batch([*block.columns, *marks], [*block.schema.names, "capitals", "symbols"])
+
+    return documents.mapInArrow(mark, documents.select("*", F.lit(True).alias("capitals"), F.lit(True).alias("symbols")).schema)
 
 
 def failed_filters(documents: DataFrame) -> DataFrame:
@@ -34,16 +57,11 @@ def failed_filters(documents: DataFrame) -> DataFrame:
     Rows without an id are never copies, nor do they make others copies; rows
     that share the smallest id don't either.
     """
-    text = F.coalesce("text", F.lit(""))
-    docs = documents.select(
-        "doc_id",
-        F.coalesce("source", F.lit("")).alias("part"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MAX_CAPITALS * F.char_length(text)).alias("capitals"),
-        text.rlike(SYMBOLS).alias("symbols"),
-        F.unhex(F.sha2(text, 256)).alias("digest"),
-        text.alias("text"),
-    )
-    docs = stored(row_totals(term_matrix(docs, dictionary(docs))), "document_totals")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    part = F.coalesce("source", F.lit("")).alias("part")
+    docs = character_marks(documents.select("doc_id", part, F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")))
+    matrix, _ = term_matrix(docs)
+    docs = stored(row_totals(matrix), "document_totals")
     copies = docs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     docs = docs.join(copies.drop("size"), "digest", "left")
     conditions = [

@@ -2,8 +2,8 @@
 
 All words get numbers from one dictionary.  The matrix comes in shards of
 compressed sparse rows.  A shard's rows are the documents of one block of
-text, and its columns come in two blocks: the commonest words, which every
-task knows, and the others, whose numbers come from a join with the dictionary.
+text, and its columns come in two blocks: common words, which every task
+knows, and the others, which are brought together to get their numbers.
 """
 
 from __future__ import annotations
@@ -13,45 +13,55 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rapport.llm.text import blocks, stored
 
-# So many of the commonest words are known to every task. This bounds a broadcast, not the dictionary.
+# So many common words are known to every task, and so many documents are looked at to choose them.
+# Both only decide how many words travel: any choice gives the same matrix, but for the numbers.
 COMMON = 1 << 17
-# Different words that a task counts before it passes the counts on.
-PENDING = 1 << 18
+LOOKED_AT = 20_000
 
 ROWS = "`row` array<int>, starts array<int>, term array<long>, n array<int>"
 
 
-def words_of(text: str | None) -> list[bytes]:
+def words_of(text: str | bytes | None) -> list[bytes]:
     """Runs of characters other than ASCII white space; null has none."""
-    return (text or "").encode().split()
+    return (text.encode() if isinstance(text, str) else text or b"").split()
 
 
-def dictionary(documents: DataFrame, text: str = "text") -> DataFrame:
-    """All different words with a number each: ``word``, ``n`` (occurrences) and ``term``."""
+def common_words(documents: DataFrame, text: str) -> list[bytes]:
+    """The most frequent words of some documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
+        for block in blocks(batches, text):
+            seen = Counter(word for value in block.column(text).to_pylist() for word in words_of(value))
+            yield pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
-        def passed_on() -> pa.RecordBatch:
-            batch = pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-            seen.clear()
-            return batch
+    share = min(1.0, LOOKED_AT / max(1, documents.count()))
+    counts = documents.select(text).sample(share, seed=1).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return counts.orderBy(F.desc("n"), "word").limit(COMMON).select("word").toArrow().column("word").to_pylist()
 
-        for block in blocks(batches, text):
-            for value in block.column(text).to_pylist():
-                seen.update(words_of(value))
-                if len(seen) >= PENDING:
-                    yield passed_on()
-        yield passed_on()
 
-    counts = documents.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return stored(counts.withColumn("term", F.monotonically_increasing_id()), "dictionary")
+def numbered(entries: DataFrame) -> DataFrame:
+    """Add ``term``, a number for each different ``word``."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        term, last = ((TaskContext.get().partitionId() + 1) << 32) - 1, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            word = batch.column("word")
+            new = pa.compute.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
+            terms = term + np.cumsum(np.append(word[0].as_py() != last, new))
+            term, last = int(terms[-1]), word[-1].as_py()
+            yield pa.record_batch([*batch.columns, pa.array(terms)], [*batch.schema.names, "term"])
+
+    rows = entries.repartition("word").sortWithinPartitions("word")
+    return rows.mapInArrow(number, rows.select("*", F.lit(0).cast("long").alias("term")).schema)
 
 
 def compressed_rows(row: np.ndarray, term: np.ndarray, n: np.ndarray) -> list[pa.ListArray]:
@@ -63,16 +73,18 @@ def compressed_rows(row: np.ndarray, term: np.ndarray, n: np.ndarray) -> list[pa
     return [pa.ListArray.from_arrays([0, len(values)], pa.array(values, kind)) for values, kind in columns]
 
 
-def term_matrix(documents: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
-    """The matrix of all documents: ``shard``, ``row``, ``starts``, ``term``, ``n`` and ``about``.
+def term_matrix(documents: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The matrix of all documents, and its dictionary (``term``, ``word``).
 
-    ``terms`` is their dictionary.  Entries ``starts[i]`` to ``starts[i + 1]``
+    The matrix has ``shard``, ``row``, ``starts``, ``term``, ``n`` and
+    ``about``.  Entries ``starts[i]`` to ``starts[i + 1]``
     of ``term`` and ``n`` belong to the document in place ``row[i]`` of the
     shard.  ``about`` lists the other columns of its documents, once per shard.
     """
     about = [name for name in documents.columns if name != text]
-    top = terms.orderBy(F.desc("n"), "word").limit(COMMON).select("word", "term").toArrow()
-    known = documents.sparkSession.sparkContext.broadcast(dict(zip(top.column("word").to_pylist(), top.column("term").to_pylist())))
+    spark = documents.sparkSession
+    words = common_words(documents, text)
+    known = spark.sparkContext.broadcast({word: term for term, word in enumerate(words)})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -110,9 +122,11 @@ def term_matrix(documents: DataFrame, terms: DataFrame, text: str = "text") -> D
         rows = compressed_rows(*(entries.column(name).to_numpy() for name in ("row", "term", "n")))
         return pa.table([entries.column("shard").combine_chunks()[:1], *rows], ["shard", "row", "starts", "term", "n"])
 
-    others = common.select("shard", F.inline("others")).join(terms.select("word", "term"), "word")
+    others = stored(numbered(common.select("shard", F.inline("others"))), "other_terms")
+    terms = spark.createDataFrame(pa.table([pa.array(range(len(words)), pa.int64()), pa.array(words, pa.binary())], ["term", "word"]))
+    terms = terms.unionByName(others.select("term", "word").distinct())
     others = others.select("shard", "row", "term", "n").groupBy("shard").applyInArrow(compress, f"shard long, {ROWS}")
-    return common.drop("others").unionByName(others, allowMissingColumns=True)
+    return common.drop("others").unionByName(others, allowMissingColumns=True), terms
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:

@@ -57,9 +57,8 @@ def plain_audit(rows, labels):
 
 
 def test_filter_audit(spark, monkeypatch):
-    # Few common words, so that most words need the dictionary's join.
+    # Few common words, so that most words travel to get their numbers.
     monkeypatch.setattr(term_matrix, "COMMON", 20)
-    monkeypatch.setattr(term_matrix, "PENDING", 50)
     rows = made_up_rows()
     labels = [(i, i % 2, int(i % 3 == 0)) for i in range(0, 450, 2)] + [(4, 1, 1), (999, 1, 1), (6, None, None)]
     docs = spark.createDataFrame(rows, DOCUMENTS).repartition(3)
@@ -69,16 +68,17 @@ def test_filter_audit(spark, monkeypatch):
     assert len(found) == 4 * 120 * 5
 
 
-def test_term_matrix(spark):
+def test_term_matrix(spark, monkeypatch):
+    monkeypatch.setattr(term_matrix, "COMMON", 1)
     texts = ["b a b", None, "", "a c\u00a0c\tb"]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string").coalesce(1)
-    terms = term_matrix.dictionary(docs)
+    matrix, terms = term_matrix.term_matrix(docs)
     word = {r.term: bytes(r.word).decode() for r in terms.collect()}
     assert sorted(word.values()) == ["a", "b", "c\u00a0c"]
     found = {}
-    for shard in term_matrix.term_matrix(docs, terms).collect():
+    for shard in matrix.collect():
         for row, start, end in zip(shard.row, shard.starts, shard.starts[1:]):
-            found[row] = dict(zip(map(word.get, shard.term[start:end]), shard.n[start:end]))
+            found.setdefault(row, {}).update(zip(map(word.get, shard.term[start:end]), shard.n[start:end]))
     assert found == {0: {"a": 1, "b": 2}, 3: {"a": 1, "b": 1, "c\u00a0c": 1}}
 
 
