@@ -7,13 +7,15 @@ table with the same input leaves the table's content unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rapport.jobs import output_dir
 from rapport.plans import erasure
 from rapport.plans import history as hp
-from rapport.plans import loading
+from rapport.plans import loading, summaries
 from rapport.sinks.tables import read_current, write_next
 from rapport.sources import tables
 
@@ -91,3 +93,12 @@ def erase_deleted_people(spark: SparkSession, root: str, out: str | None = None)
         kept = erasure.without_people(rows[name], report.select("person_id"), columns)
         kept.write.parquet(tables.table_path(base, name))
     return report
+
+
+def page_visitors_for_any_period(
+    spark: SparkSession, root: str, first_day: dt.date, last_day: dt.date, table: str | None = None
+) -> DataFrame:
+    """Renew the stored daily summaries of visits, then report a period from them alone."""
+    path = output_dir(spark, "page_summaries", table)
+    summaries.renew_summaries(spark, tables.access_logs(spark, root), path)
+    return summaries.page_visitors(summaries.read_summaries(spark, path), first_day, last_day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rapport.plans import graph as gp
-from rapport.plans import similarity
+from rapport.plans import reach, registrations, similarity
 from rapport.sources import tables
 
 
@@ -67,3 +67,13 @@ def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
 def similar_people_minhash(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     """All pairs of people with similar friend sets (Jaccard), one person standing for each identical set."""
     return similarity.similar_people_minhash(tables.friendships(spark, root), threshold)
+
+
+def mutual_reach_circles(spark: SparkSession, root: str) -> DataFrame:
+    """Circles in which everybody can reach everybody else along listings."""
+    return reach.mutual_reach_circles(tables.friendships(spark, root))
+
+
+def likely_double_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of people whose names are equal or one slip apart."""
+    return registrations.likely_double_registrations(tables.profiles(spark, root))
