@@ -15,14 +15,13 @@ import pickle
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from rapport.llm.text import blocks
+from rapport.llm.text import blocks, keep_one
 
 # How text is cut into pre-tokens before merging; \s+(?!\S) leaves the last blank to the next word.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -199,9 +198,7 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, array("I", ids)))
 
 
-@lru_cache(maxsize=1)
 def coder(pickled_ranks: bytes) -> ByteBpe:
-    """The coder that a Python worker keeps from task to task."""
     return ByteBpe(pickle.loads(pickled_ranks))
 
 
@@ -248,7 +245,7 @@ def token_digests(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc
 
 
 def _encoded(batches, shared):
-    bpe = coder(shared.value)
+    bpe = keep_one(coder, shared.value)
     for block in blocks(batches, "text", 4 << 20):
         ids = bpe.encode([text or "" for text in block.column("text").to_pylist()])
         yield block.column("key"), ids, [bpe.decode(x) for x in ids]

@@ -6,7 +6,7 @@ Documents that do are tiles of a shared shingle and a size band.  Within a
 tile, 512-bit signatures bound the overlap from above, and pairs that pass
 are checked by intersecting the sorted shingle arrays.
 
-Large groups of near copies are first linked to one leader per tile; after
+Large groups of near copies are first linked through a few leaders; after
 that only pairs from different groups are compared.  That leaves the groups
 the same, since a link inside a group changes nothing.
 """
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from rapport.llm.shingles import distinct_by_row, shingle_hashes
-from rapport.llm.text import blocks, content, squeeze, unsqueeze
+from rapport.llm.text import blocks, content, squeeze, stored, unsqueeze
+from rapport.operators.ranking import top_k_per_group
 from rapport.plans.graph import connected_components
-from rapport.session import new_work_dir
 
 # Two sets link when PERCENT of their union is shared, at least.
 PERCENT = 75
@@ -35,12 +35,8 @@ SIGNATURE_WORDS = 8
 # So many of the most frequent shingles are sorted last. This bounds a broadcast and decides how
 # much is compared, never what is found: any common order gives the same links.
 FREQUENT = 1 << 17
-
-
-def _stored(rows: DataFrame, label: str) -> DataFrame:
-    path = new_work_dir(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+# Sets are compared with so many leaders before all pairs of different groups are.
+LEADERS = 2
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -136,6 +132,15 @@ def within_bound(n_a: Column, n_b: Column, differ: Column) -> Column:
     return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b))
 
 
+def enough_left(a: str, b: str) -> Column:
+    """Whether two sets that share a shingle can still reach the threshold if it is the first that they share.
+
+    ``left`` counts the shingles from there on, in the common order. Similar
+    sets pass this test in the tile of the first shingle that they share.
+    """
+    return (100 + PERCENT) * F.least(f"{a}.left", f"{b}.left") >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def may_link(a: str, b: str) -> Column:
     """The bound by the short signatures."""
     words = [F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i]) for i in range(SIGNATURE_WORDS)]
@@ -197,18 +202,17 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     unless all keys in it are null.
     """
     texts = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    described = _stored(describe_sets(texts, frequent_shingles(texts.select("text"))), "shingle_sets")
+    described = stored(describe_sets(texts, frequent_shingles(texts.select("text"))), "shingle_sets")
     filled = described.where("n > 0")
     sets = filled.groupBy("set").agg(F.min("key").alias("key"), F.any_value(F.struct("n", "signature", "wide", "first")).alias("x"))
-    sets = _stored(sets.select("set", "key", "x.*"), "distinct_sets")
+    sets = stored(sets.select("set", "key", "x.*"), "distinct_sets")
 
     # Shingles that only one set begins with bring nothing together.
     others = Window.partitionBy("shingle").orderBy("set")
-    tiles = sets.select("set", F.explode("first").alias("shingle"))
+    tiles = sets.select("set", "n", F.posexplode("first").alias("place", "shingle"))
     tiles = tiles.withColumn("other", F.coalesce(F.lag("set").over(others), F.lead("set").over(others))).where("other IS NOT NULL")
     band = F.floor(F.log("n") / F.lit(float(np.log(100 / PERCENT)))).cast("int")
-    marks = sets.select("set", "n", "signature", band.alias("band"))
-    tiles = _stored(tiles.drop("other").join(marks.select("set", "band"), "set"), "tiles")
+    tiles = stored(tiles.select("shingle", band.alias("band"), "set", "n", (F.col("n") - F.col("place")).alias("left")), "tiles")
 
     squeezed = squeeze(texts)
 
@@ -216,7 +220,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set")
         keys = members.select(F.col("key").alias("_key")).distinct()
         read = squeezed.join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
-        return _stored(texts_by_set(read), "paired_texts")
+        return stored(texts_by_set(read), "paired_texts")
 
     def near(pairs: DataFrame) -> DataFrame:
         whole = F.struct("n", "wide")
@@ -224,26 +228,28 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         b = sets.select(F.col("set").alias("b"), whole.alias("y"))
         return pairs.join(a, "a").join(b, "b").where(may_link_wide("x", "y")).select("a", "b")
 
-    # Everybody against the leader of the tile and of the next smaller one.
-    leaders = tiles.groupBy("shingle", "band").agg(F.min("set").alias("b"))
-    wide = tiles.select("shingle", F.col("set").alias("a"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
-    stars = wide.join(leaders, ["shingle", "band"]).where("a != b")
-    pairs = _stored(near(stars.select("a", "b").distinct()), "pairs")
-    links = _stored(linked(pairs, texts_of(pairs)), "links")
-    groups = _stored(groups_of(links), "groups")
+    # Everybody against the leaders that they share the most tiles with, of their size or the next smaller one.
+    leaders = tiles.groupBy("shingle", "band").agg(F.min(F.struct("set", "n", "left")).alias("y"))
+    wide = tiles.select("shingle", F.struct("set", "n", "left").alias("x"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+    stars = wide.join(leaders, ["shingle", "band"]).where((F.col("x.set") != F.col("y.set")) & enough_left("x", "y"))
+    stars = stars.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+    stars = top_k_per_group(stars, ["a"], [F.desc("shared"), F.col("b")], LEADERS)
+    pairs = stored(near(stars.select("a", "b")), "pairs")
+    links = stored(linked(pairs, texts_of(pairs)), "links")
+    groups = stored(groups_of(links), "groups")
 
     # Then pairs from different groups in tiles that hold several.
     placed = tiles.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(marks.select("set", "n", "signature"), "set")
-    whole = F.struct("set", "group", "n", "signature")
+    placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(sets.select("set", "signature"), "set")
+    whole = F.struct("set", "group", "n", "left", "signature")
     left = placed.select("shingle", whole.alias("x"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
     right = placed.select("shingle", "band", whole.alias("y"), F.col("band").alias("own"))
-    met = left.join(right, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & may_link("x", "y"))
+    met = left.join(right, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & enough_left("x", "y") & may_link("x", "y"))
     pairs = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    pairs = _stored(near(pairs), "pairs")
+    pairs = stored(near(pairs), "pairs")
     if not pairs.isEmpty():
-        more = _stored(linked(pairs, texts_of(pairs)), "more_links")
+        more = stored(linked(pairs, texts_of(pairs)), "more_links")
         groups = groups_of(links.unionByName(more))
 
     named = sets.select("set", "key").join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))

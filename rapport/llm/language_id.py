@@ -9,7 +9,6 @@ when the runner-up comes too close.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -17,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rapport.llm.text import blocks
+from rapport.llm.text import blocks, keep_one
 
 # The bound of the training sample: labelled documents per language, and characters taken from each.
 SAMPLE_DOCUMENTS = 1000
@@ -52,7 +51,6 @@ def sample_texts(labelled: DataFrame, language: str = "lang", text: str = "text"
     return {name: "\n".join(texts).lower().encode() for name, texts in samples.items()}
 
 
-@lru_cache(maxsize=2)
 def compressors(samples: tuple[tuple[str, bytes], ...]) -> list:
     """One compression function per language, in the order of ``samples``."""
     made = []
@@ -73,7 +71,7 @@ def classify(text: str | None, samples: tuple[tuple[str, bytes], ...]) -> tuple[
         return UNDETERMINED, 0.0, False
     content = text.lower().encode()
     parts = [content[i : i + PART_BYTES] for i in range(0, len(content), PART_BYTES)]
-    sizes = sorted((sum(len(compress(part)) for part in parts), name) for compress, (name, _) in zip(compressors(samples), samples))
+    sizes = sorted((sum(len(compress(part)) for part in parts), name) for compress, (name, _) in zip(keep_one(compressors, samples), samples))
     best, name = sizes[0]
     if len(sizes) == 1:
         return name, 1.0, True

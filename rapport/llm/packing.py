@@ -13,7 +13,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rapport.llm.places import PARTS, running_total
-from rapport.llm.text import blocks
+from rapport.llm.text import blocks, keep_one
 from rapport.session import new_work_dir
 
 # Words whose ids a Python worker remembers before it starts afresh.
@@ -148,12 +147,6 @@ class WordTokenizer:
         return [b"".join(found) for found in ids]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer that a Python worker keeps from task to task."""
-    return WordTokenizer(definition)
-
-
 def tokenize_pieces(
     documents: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -167,7 +160,7 @@ def tokenize_pieces(
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(shared.value)
+        tokenizer = keep_one(WordTokenizer, shared.value)
         for block in blocks(batches, "text"):
             rows, starts, ids = [], [], []
             for row, found in enumerate(tokenizer.encode([t or "" for t in block.column("text").to_pylist()])):

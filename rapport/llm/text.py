@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,19 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64)
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
+_kept: dict = {}
+
+
+def keep_one(make: Callable, *arguments: object) -> object:
+    """The result of ``make(*arguments)``, which a Python worker keeps from task to task.
+
+    It keeps one result at a time: the next operation that keeps something
+    frees what the one before has gathered.
+    """
+    if (make, arguments) not in _kept:
+        _kept.clear()
+        _kept[make, arguments] = make(*arguments)
+    return _kept[make, arguments]
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
@@ -89,10 +102,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """A 64-bit hash of each ``data[start:end]``, from one running polynomial sum."""
     global _powers, _inverse_powers
     size = len(data) + 1
-    if len(_powers) < size:
+    powers, inverse_powers = _powers, _inverse_powers
+    if len(powers) < size:
         inverse = pow(_BASE, -1, 2**64)
-        _powers = np.cumprod(np.append(np.uint64(1), np.full(size, _BASE, np.uint64)))
-        _inverse_powers = np.cumprod(np.append(np.uint64(1), np.full(size, inverse, np.uint64)))
+        powers = np.cumprod(np.append(np.uint64(1), np.full(size, _BASE, np.uint64)))
+        inverse_powers = np.cumprod(np.append(np.uint64(1), np.full(size, inverse, np.uint64)))
+        if size <= 2 * BLOCK_BYTES:  # those for a single very long text aren't kept
+            _powers, _inverse_powers = powers, inverse_powers
     sums = np.zeros(size, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[: size - 1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverse_powers[starts])
+    np.cumsum(_BYTE_VALUES[data] * powers[: size - 1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
