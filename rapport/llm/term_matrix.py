@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ def common_words(documents: DataFrame, text: str) -> list[bytes]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, text):
             seen = Counter(word for value in block.column(text).to_pylist() for word in words_of(value))
-            yield pa.record_batch([pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            often = {word: n for word, n in seen.items() if n > 1}
+            yield pa.record_batch([pa.array(often.keys(), pa.binary()), pa.array(often.values(), pa.int64())], ["word", "n"])
 
     share = min(1.0, LOOKED_AT / max(1, documents.count()))
     counts = documents.select(text).sample(share, seed=1).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -94,19 +96,22 @@ def term_matrix(documents: DataFrame, text: str = "text") -> tuple[DataFrame, Da
             other_row, other_word, other_n = [], [], []
             for place, value in enumerate(block.column(text).to_pylist()):
                 counts = Counter(words_of(value))
-                found = list(map(number.get, counts))
-                if None in found:
-                    others = [(word, times) for (word, times), it in zip(counts.items(), found) if it is None]
-                    other_row += [place] * len(others)
-                    other_word += [word for word, _ in others]
-                    other_n += [times for _, times in others]
-                    counts = {word: times for word, times in counts.items() if word in number}
-                    found = [it for it in found if it is not None]
-                row.append(np.full(len(found), place))
-                term.append(np.array(found, np.int64))
-                n.append(np.fromiter(counts.values(), np.int64, len(found)))
+                found = np.array(list(map(number.get, counts, repeat(-1))), np.int64)
+                times = np.fromiter(counts.values(), np.int64, len(found))
+                other = found < 0
+                other_word += compress(counts, other)
+                other_row.append(np.full(int(other.sum()), place))
+                other_n.append(times[other])
+                row.append(np.full(len(found) - len(other_n[-1]), place))
+                term.append(found[~other])
+                n.append(times[~other])
             others = pa.StructArray.from_arrays(
-                [pa.array(other_row, pa.int32()), pa.array(other_word, pa.binary()), pa.array(other_n, pa.int32())], ["row", "word", "n"]
+                [
+                    pa.array(np.concatenate(other_row), pa.int32()),
+                    pa.array(other_word, pa.binary()),
+                    pa.array(np.concatenate(other_n), pa.int32()),
+                ],
+                ["row", "word", "n"],
             )
             attributes = pa.StructArray.from_arrays([block.column(name) for name in about], about)
             lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (others, attributes)]
@@ -118,14 +123,14 @@ def term_matrix(documents: DataFrame, text: str = "text") -> tuple[DataFrame, Da
     schema = f"shard long, {ROWS}, others array<struct<`row`: int, word: binary, n: int>>, about array<struct<{kinds}>>"
     common = stored(documents.mapInArrow(encode, schema), "term_matrix")
 
-    def compress(entries: pa.Table) -> pa.Table:
+    def shard_rows(entries: pa.Table) -> pa.Table:
         rows = compressed_rows(*(entries.column(name).to_numpy() for name in ("row", "term", "n")))
         return pa.table([entries.column("shard").combine_chunks()[:1], *rows], ["shard", "row", "starts", "term", "n"])
 
     others = stored(numbered(common.select("shard", F.inline("others"))), "other_terms")
     terms = spark.createDataFrame(pa.table([pa.array(range(len(words)), pa.int64()), pa.array(words, pa.binary())], ["term", "word"]))
     terms = terms.unionByName(others.select("term", "word").distinct())
-    others = others.select("shard", "row", "term", "n").groupBy("shard").applyInArrow(compress, f"shard long, {ROWS}")
+    others = others.select("shard", "row", "term", "n").groupBy("shard").applyInArrow(shard_rows, f"shard long, {ROWS}")
     return common.drop("others").unionByName(others, allowMissingColumns=True), terms
 
 
