@@ -61,11 +61,14 @@ def sampled_visits_by_type(access_logs: DataFrame, seed: int, fraction: float =
     """Visits per normalised access type estimated from a Bernoulli sample of visits.
 
     A row is kept when a hash of the seed, its file and its place in the file
-    falls into the lowest ``fraction`` of all hashes.  The same seed over the
-    same stored table therefore gives the same sample, however the files are
-    split over tasks.  ``access_logs`` must come straight from Parquet files.
+    falls into the lowest ``fraction`` of all hashes.  The file counts with the
+    folders of a partitioned table, where files share names.  The same seed
+    over the same stored table therefore gives the same sample, however the
+    files are split over tasks.  ``access_logs`` must come straight from
+    Parquet files.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    file = F.regexp_extract("_metadata.file_path", "((?:[^/=]+=[^/]*/)*[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, F.col("_metadata.row_index"))
     sample = access_logs.where(F.pmod(place, F.lit(1 << 30)) < int(fraction * (1 << 30)))
     scale = round(1.0 / fraction)
     return sample.groupBy(access_type_key("access_type").alias("access_type")).agg(

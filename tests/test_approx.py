@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rapport.jobs import approx
+from rapport.plans import approx as plans
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -74,3 +75,12 @@ def test_sample_is_repeatable_and_close(spark, tables_root, folder):
     for t, (sampled, est) in first.items():
         assert est == 100 * sampled
         assert abs(est - exact[t]) <= 4 * math.sqrt(100 * exact[t]) + 100
+
+
+def test_folders_of_a_partitioned_table_are_sampled_apart(spark, scratch):
+    # One task writes files of the same name into both folders.
+    rows = spark.range(400).selectExpr("id % 2 AS folder", "concat('type', id % 2, '_', id div 2) AS access_type").coalesce(1)
+    rows.write.partitionBy("folder").parquet(f"{scratch}/visits")
+    found = plans.sampled_visits_by_type(spark.read.parquet(f"{scratch}/visits"), seed=3, fraction=0.5).collect()
+    kept = [{r.access_type.split("_")[1] for r in found if r.access_type.startswith(f"type{folder}")} for folder in (0, 1)]
+    assert kept[0] != kept[1] and all(60 < len(side) < 140 for side in kept)
