@@ -1,184 +1,68 @@
-"""Running position, running sums and previous values within a key, in order,
-without gathering a key's rows in one task.
-
-A window partitioned by the key would send every row of a key to one task;
-a visitor holding a third of all visits would then be one task's work.
-Instead the rows are range-partitioned on (key, order): Spark samples the
-key range and cuts it into balanced partitions, so a hot key spreads over
-many consecutive partitions.  Each partition is scanned in order (Arrow
-batches into pandas), and what a partition needs from the ones before it --
-how many rows of its first key came earlier, their running sums and the last
-row's values -- is derived from a summary with one row per partition.  This
-is the same division of labour as ``zipWithIndex``: only per-partition
-counts reach the driver, never the rows.
+"""Neighbouring values and running sums within a key, in order, without
+gathering a key's rows in one task.
+
+A window partitioned by the key alone would send every row of a key to one
+task; a visitor holding a third of all visits would then be one task's work.
+So each key's rows are also cut into stretches, such as hours, that follow one
+another in the order.  Windows run within a stretch, and what crosses from one
+stretch to the next is settled over one or two rows of each stretch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from rapport.operators.iterate import materialize
-
-_PID = "_scan_pid"
-_SEQ = "_scan_seq"
-_RANK = "_scan_rank"
-
-
-def _cum(c: str) -> str:
-    return f"_scan_cum_{c}"
 
 
-def _prev(c: str) -> str:
-    return f"_scan_prev_{c}"
+def _neighbour(rows: DataFrame, key: str, stretch: Column, order: Sequence[str], column: str, into: str, shift: Callable) -> DataFrame:
+    rows = rows.withColumn("_stretch", stretch)
+    within = Window.partitionBy(key, "_stretch").orderBy(*order)
+    present = F.lit(True)
+    rows = rows.withColumns({
+        "_near": shift(column).over(within),
+        "_first": F.lag(present).over(within).isNull(),
+        "_last": F.lead(present).over(within).isNull(),
+    })
+    # The first and last rows of all stretches of a key, in order: next to a first row stands the last one before it.
+    edge = F.col("_first") | F.col("_last")
+    across = Window.partitionBy(key, F.when(~edge, F.col("_stretch"))).orderBy(*order)
+    open_end = F.col("_first" if shift is F.lag else "_last")
+    rows = rows.withColumn("_across", shift(column).over(across))
+    return rows.withColumn(into, F.when(open_end, F.col("_across")).otherwise(F.col("_near"))).drop(
+        "_stretch", "_near", "_first", "_last", "_across"
+    )
 
 
-def _make_scanner(key: str, sums: Sequence[str], prev: Sequence[str], ints: set[str]):
-    """Build the per-partition scan.
+def with_previous(rows: DataFrame, key: str, stretch: Column, order: Sequence[str], column: str, into: str) -> DataFrame:
+    """Add ``into``: the value of ``column`` in the row just before of the same ``key``, NULL for the first row.
 
-    The returned function refers only to values captured here and to pandas,
-    numpy and pyspark, so it is shipped to executors by value and runs
-    without this package installed there.
+    ``order`` names columns that give every row of a key its own place.
+    ``stretch`` is never NULL and never falls along that order.
     """
-    pid_col, seq_col, rank_col = _PID, _SEQ, _RANK
-    cum_cols = {c: _cum(c) for c in sums}
-    prev_cols = {c: _prev(c) for c in prev}
-    int_cols = set(ints)
-    sum_names = list(sums)
-    prev_names = list(prev)
-
-    def scan(batches):
-        pid = TaskContext.get().partitionId()
-        seq = 0
-        last_key = None
-        have_last = False
-        run_rank = 0
-        run_sums = dict.fromkeys(sum_names, 0)
-        last_vals = dict.fromkeys(prev_names)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[key]
-            start = keys.ne(keys.shift(1))
-            start.iloc[0] = not (have_last and keys.iloc[0] == last_key)
-            group = start.cumsum()
-            first_group = group == group.iloc[0]
-            continuing = not bool(start.iloc[0])
-            rank = pdf.groupby(group, sort=False).cumcount().astype("int64")
-            if continuing:
-                rank = rank + np.where(first_group, run_rank, 0)
-            out = pdf.copy()
-            out[pid_col] = np.int32(pid)
-            out[seq_col] = np.arange(seq, seq + len(pdf), dtype="int64")
-            seq += len(pdf)
-            out[rank_col] = rank.astype("int64")
-            for c in sum_names:
-                cum = pdf[c].fillna(0).groupby(group, sort=False).cumsum()
-                if continuing:
-                    cum = cum + np.where(first_group, run_sums[c], 0)
-                out[cum_cols[c]] = cum
-            for c in prev_names:
-                col = pdf[c]
-                if c in int_cols:
-                    col = col.astype("Int64")
-                shifted = col.shift(1).mask(start)
-                if continuing:
-                    shifted.iloc[0] = last_vals[c]
-                out[prev_cols[c]] = shifted
-            last_key = keys.iloc[-1]
-            have_last = True
-            run_rank = int(out[rank_col].iloc[-1]) + 1
-            for c in sum_names:
-                run_sums[c] = out[cum_cols[c]].iloc[-1]
-            for c in prev_names:
-                last_vals[c] = pdf[c].iloc[-1]
-            yield out
+    return _neighbour(rows, key, stretch, order, column, into, F.lag)
 
-    return scan
 
+def with_next(rows: DataFrame, key: str, stretch: Column, order: Sequence[str], column: str, into: str) -> DataFrame:
+    """Add ``into``: the value of ``column`` in the row just after, NULL for the last row; see :func:`with_previous`."""
+    return _neighbour(rows, key, stretch, order, column, into, F.lead)
 
-def ordered_scan(
-    df: DataFrame,
-    key: str,
-    order: Sequence[str | Column],
-    sums: Sequence[str] = (),
-    prev: Sequence[str] = (),
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add, for every row, facts about the rows of the same ``key`` before it in ``order``.
 
-    * ``position``: 0-based place of the row within its key;
-    * ``cum_<c>`` for each ``c`` in ``sums``: running sum of ``c`` up to and
-      including the row (NULL counts as 0);
-    * ``prev_<c>`` for each ``c`` in ``prev``: the value of ``c`` in the row
-      just before, NULL for a key's first row.
+def with_running_sum(rows: DataFrame, key: str, stretch: Column, order: Sequence[str], column: str, into: str) -> DataFrame:
+    """Add ``into``: the sum of ``column`` over the rows of the same ``key`` up to and including this one.
 
-    ``order`` must make the order total within a key (end it with a unique
-    column), so every run gives the same answer.
+    NULL counts as 0; ``order`` and ``stretch`` are those of :func:`with_previous`.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, F.col(key), *order).sortWithinPartitions(F.col(key), *order)
-    fields = list(sorted_df.schema.fields)
-    by_name = {f.name: f for f in fields}
-    extra = [T.StructField(_PID, T.IntegerType()), T.StructField(_SEQ, T.LongType()), T.StructField(_RANK, T.LongType())]
-    for c in sums:
-        extra.append(T.StructField(_cum(c), by_name[c].dataType))
-    for c in prev:
-        extra.append(T.StructField(_prev(c), by_name[c].dataType))
-    ints = {f.name for f in fields if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType, T.ByteType))}
-    scanned = sorted_df.mapInPandas(_make_scanner(key, list(sums), list(prev), ints), T.StructType(fields + extra))
-    scanned = materialize(scanned)
-
-    # One row per non-empty partition: its first key, its last key, and the
-    # state after its last row.
-    last_row = F.max_by(
-        F.struct(F.col(key).alias("k"), F.col(_RANK).alias("r"), *[F.col(_cum(c)).alias(f"s_{c}") for c in sums],
-                 *[F.col(c).alias(f"v_{c}") for c in prev]),
-        F.col(_SEQ),
-    )
-    summary = (
-        scanned.groupBy(_PID)
-        .agg(F.min_by(F.col(key), F.col(_SEQ)).alias("first_key"), last_row.alias("last"))
-        .orderBy(_PID)
-        .collect()
+    rows = rows.withColumn("_stretch", stretch)
+    earlier = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy(key, "_stretch").agg(F.sum(column).alias("_sum"))
+    starts = sums.select(
+        F.col(key).alias("_key"), F.col("_stretch").alias("_from"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
     )
-    carries = []
-    carry = None  # (key, rank_count, sums, prev values) after the previous partition
-    for row in summary:
-        last = row["last"]
-        if carry is not None and row["first_key"] == carry[0]:
-            carries.append((row[_PID], carry[0], carry[1], *carry[2], *carry[3]))
-            if last["k"] == carry[0]:
-                # The whole partition continues the same key.
-                carry = (
-                    carry[0],
-                    carry[1] + last["r"] + 1,
-                    [carry[2][i] + (last[f"s_{c}"] or 0) for i, c in enumerate(sums)],
-                    [last[f"v_{c}"] for c in prev],
-                )
-                continue
-        carry = (last["k"], last["r"] + 1, [last[f"s_{c}"] or 0 for c in sums], [last[f"v_{c}"] for c in prev])
-    carry_schema = T.StructType(
-        [T.StructField(_PID, T.IntegerType()), T.StructField("_c_key", by_name[key].dataType), T.StructField("_c_rank", T.LongType())]
-        + [T.StructField(f"_c_s_{c}", by_name[c].dataType) for c in sums]
-        + [T.StructField(f"_c_v_{c}", by_name[c].dataType) for c in prev]
+    within = Window.partitionBy(key, "_stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_within", F.coalesce(F.sum(column).over(within), F.lit(0)))
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_stretch") == F.col("_from"))
+    return rows.join(starts, same).withColumn(into, F.col("_start") + F.col("_within")).drop(
+        "_stretch", "_within", "_key", "_from", "_start"
     )
-    carry_df = spark.createDataFrame(carries, carry_schema)
-    # At most one row per partition, so broadcasting it is bounded by the partition count.
-    joined = scanned.join(F.broadcast(carry_df), _PID, "left")
-    same = F.col("_c_key").isNotNull() & (F.col(key) == F.col("_c_key"))
-    cols = [F.col(f.name) for f in fields]
-    cols.append((F.col(_RANK) + F.when(same, F.col("_c_rank")).otherwise(0)).alias("position"))
-    for c in sums:
-        cols.append((F.col(_cum(c)) + F.when(same, F.col(f"_c_s_{c}")).otherwise(0)).alias(f"cum_{c}"))
-    for c in prev:
-        at_start = same & (F.col(_RANK) == 0)
-        cols.append(F.when(at_start, F.col(f"_c_v_{c}")).otherwise(F.col(_prev(c))).alias(f"prev_{c}"))
-    return joined.select(*cols)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rapport.functions import ntz_literal
 from rapport.operators.profiles import PROFILE_FIELDS, one_profile_per_person
-from rapport.operators.sequence import ordered_scan
+from rapport.operators.sequence import with_next, with_running_sum
 from rapport.plans.visits import distinct_visits
 
 SNAPSHOT_TIME = "2025-12-31 00:00:00"
@@ -52,9 +52,9 @@ def profile_history(profiles: DataFrame, changes: DataFrame, snapshot_time: str
     """Validity intervals of every profile version from the snapshot and the change feed.
 
     Events per person are the snapshot version (if any) followed by the
-    changes in order.  Inserts and updates open a version; every change
-    closes the version open before it.  Versions are numbered by a running
-    count of opening events in a skew-safe ordered scan.
+    changes in order.  Inserts and updates open a version; the next change
+    closes it.  Versions are numbered by a running count of opening events.
+    A person's changes are ordered day by day, so very many don't meet in one task.
     """
     snap = snapshot(profiles).select(
         "person_id",
@@ -73,25 +73,15 @@ def profile_history(profiles: DataFrame, changes: DataFrame, snapshot_time: str
         *PROFILE_FIELDS,
     )
     events = snap.unionByName(feed)
-    scanned = ordered_scan(
-        events, "person_id", ["kind", "at", "change_id"], sums=["opens"], prev=["opens", "kind", "change_id"]
-    )
-    versions = scanned.where(F.col("opens") == 1).select(
-        "person_id", "kind", "change_id", F.col("cum_opens").cast("int").alias("version"), F.col("at").alias("valid_from"),
-        *PROFILE_FIELDS,
-    )
-    closings = scanned.where(F.col("prev_opens") == 1).select(
-        "person_id", F.col("prev_kind").alias("kind"), F.col("prev_change_id").alias("closed_id"), F.col("at").alias("valid_to")
-    )
-    cond = (
-        (versions["person_id"] == closings["person_id"])
-        & (versions["kind"] == closings["kind"])
-        & versions["change_id"].eqNullSafe(closings["closed_id"])
-    )
-    return versions.join(closings, cond, "left").select(
-        versions["person_id"],
-        "version",
-        "valid_from",
+    order = ["kind", "at", "change_id"]
+    # The snapshot comes first, then changes without a time, then the days.
+    day = F.when(F.col("kind") == 0, -(1 << 30)).otherwise(F.coalesce(F.unix_date(F.to_date("at")), F.lit(1 - (1 << 30))))
+    events = with_next(events, "person_id", day, order, "at", "valid_to")
+    versions = with_running_sum(events, "person_id", day, order, "opens", "version").where("opens = 1")
+    return versions.select(
+        "person_id",
+        F.col("version").cast("int").alias("version"),
+        F.col("at").alias("valid_from"),
         "valid_to",
         *PROFILE_FIELDS,
         F.col("valid_to").isNull().alias("is_current"),

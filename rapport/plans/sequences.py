@@ -1,18 +1,22 @@
 """Analyses of each visitor's visits in time order: gaps, bursts and sessions.
 
-All of them rest on :func:`rapport.operators.sequence.ordered_scan`, so a
-visitor with an enormous number of visits is spread over many tasks instead
-of being one window partition.
+A visitor's visits are ordered hour by hour (see :mod:`rapport.operators.sequence`),
+so one with an enormous number of them is spread over many tasks instead of
+being one window partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rapport.operators.sequence import ordered_scan
+from rapport.operators.iterate import materialize
+from rapport.operators.sequence import with_previous, with_running_sum
 from rapport.plans.visits import distinct_visits
 
+IN_TIME = ["access_time", "access_id"]
+
+
 def micros(t: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a zoneless timestamp (no time zone involved)."""
     col = F.col(t) if isinstance(t, str) else t
@@ -20,6 +24,11 @@ def micros(t: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", epoch, col)
 
 
+def hour(time: str) -> Column:
+    """Number of the hour that a zoneless timestamp lies in."""
+    return F.floor(micros(time) / F.lit(3_600_000_000))
+
+
 def timed_visits(access_logs: DataFrame) -> DataFrame:
     """Distinct visits with a known time: ``by_who, what_page, access_id, access_time``."""
     return (
@@ -35,70 +44,56 @@ def visit_gaps(access_logs: DataFrame) -> DataFrame:
     Columns ``by_who, access_id, access_time, previous_time, gap_micros``;
     visits are ordered by time, then visit id.
     """
-    scanned = ordered_scan(timed_visits(access_logs), "by_who", ["access_time", "access_id"], prev=["access_time"])
-    return scanned.where(F.col("prev_access_time").isNotNull()).select(
+    visits = with_previous(timed_visits(access_logs), "by_who", hour("access_time"), IN_TIME, "access_time", "previous_time")
+    return visits.where(F.col("previous_time").isNotNull()).select(
         "by_who",
         "access_id",
         "access_time",
-        F.col("prev_access_time").alias("previous_time"),
-        (micros("access_time") - micros("prev_access_time")).alias("gap_micros"),
-    )
-
-
-def exact_median(values: DataFrame, key: str, value: str, tiebreak: str) -> DataFrame:
-    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
-
-    Values are ranked within their key by a skew-safe ordered scan; only the
-    one or two middle rows of each key are kept.
-    """
-    counts = values.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordered_scan(values.select(key, value, tiebreak), key, [value, tiebreak])
-    middle = ranked.join(counts, key).where(
-        (F.col("position") == F.floor((F.col("_n") - 1) / 2)) | (F.col("position") == F.floor(F.col("_n") / 2))
+        "previous_time",
+        (micros("access_time") - micros("previous_time")).alias("gap_micros"),
     )
-    return middle.groupBy(key).agg(F.avg(value).alias("median"))
 
 
 def visitor_inter_visit_gaps(access_logs: DataFrame) -> DataFrame:
     """Per visitor with two or more timed visits: number, exact median and maximum of gaps in seconds.
 
-    Gaps are ranked rather than gathered, so a visitor's gaps never have to fit in memory.
+    Equal gaps are counted first, then the counts add up from the shortest gap
+    on, second by second, until they reach the middle.  So a visitor's gaps
+    are never gathered.  An even number of gaps has two middle ones, and their
+    mean is the median.
     """
-    gaps = visit_gaps(access_logs).select("by_who", "access_id", "gap_micros")
-    stats = gaps.groupBy("by_who").agg(F.count(F.lit(1)).alias("gaps"), F.max("gap_micros").alias("max_micros"))
-    medians = exact_median(gaps, "by_who", "gap_micros", "access_id")
-    return stats.join(medians, "by_who").select(
-        "by_who",
-        "gaps",
-        (F.col("median") / F.lit(1_000_000.0)).alias("median_gap_seconds"),
-        (F.col("max_micros") / F.lit(1_000_000.0)).alias("max_gap_seconds"),
+    counts = visit_gaps(access_logs).groupBy("by_who", "gap_micros").agg(F.count(F.lit(1)).alias("n"))
+    # Stored, as it is read three times.
+    counts = materialize(counts)
+    stats = counts.groupBy("by_who").agg(F.sum("n").alias("gaps"), F.max("gap_micros").alias("max_micros"))
+    second = F.floor(F.col("gap_micros") / F.lit(1_000_000))
+    ranked = with_running_sum(counts, "by_who", second, ["gap_micros"], "n", "end").join(stats, "by_who")
+
+    def holds(place: Column) -> Column:
+        return ((F.col("end") - F.col("n") <= place) & (place < F.col("end"))).cast("int")
+
+    ranked = ranked.withColumn("middles", holds(F.floor((F.col("gaps") - 1) / 2)) + holds(F.floor(F.col("gaps") / 2)))
+    median = F.sum(F.col("gap_micros") * F.col("middles")) / F.lit(2_000_000.0)
+    return ranked.where("middles > 0").groupBy("by_who", "gaps", "max_micros").agg(median.alias("median_gap_seconds")).select(
+        "by_who", "gaps", "median_gap_seconds", (F.col("max_micros") / F.lit(1_000_000.0)).alias("max_gap_seconds")
     )
 
 
 def window_counts(visits: DataFrame, width_micros: int) -> DataFrame:
     """For every visit at t, how many visits of the same visitor fall in [t, t + width).
 
-    Each visit places a start probe at t and an end probe at t + width.  In
-    the order (time, probes before visits), the running number of visits seen
-    at a probe is the number of visits strictly before its time, so a visit's
-    count is the difference between its two probes.  No pairs of visits are
-    ever formed.
+    Time is cut into stretches of ten widths.  A visit in the first width of
+    its stretch is also seen from the stretch before, whose last visits look
+    that far ahead; so each stretch is counted by itself.
     """
-    t = micros("access_time")
-    base = visits.select("by_who", "access_id", "access_time", t.alias("t"))
-    events = (
-        base.select("by_who", "access_id", "t", F.lit(1).alias("kind"), F.lit(0).alias("role"), F.lit(1).alias("is_visit"))
-        .unionByName(base.select("by_who", "access_id", "t", F.lit(0).alias("kind"), F.lit(0).alias("role"), F.lit(0).alias("is_visit")))
-        .unionByName(
-            base.select("by_who", "access_id", (F.col("t") + F.lit(width_micros)).alias("t"), F.lit(0).alias("kind"),
-                        F.lit(1).alias("role"), F.lit(0).alias("is_visit"))
-        )
-    )
-    scanned = ordered_scan(events, "by_who", ["t", "kind", "access_id", "role"], sums=["is_visit"])
-    probes = scanned.where(F.col("kind") == 0).groupBy("by_who", "access_id").agg(
-        (F.max(F.when(F.col("role") == 1, F.col("cum_is_visit"))) - F.max(F.when(F.col("role") == 0, F.col("cum_is_visit")))).alias("in_window")
-    )
-    return base.join(probes, ["by_who", "access_id"]).select("by_who", "access_id", "access_time", "t", "in_window")
+    stretch = F.floor(F.col("t") / F.lit(10 * width_micros))
+    early = F.col("t") - stretch * F.lit(10 * width_micros) < width_micros
+    seen_from = F.when(early, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
+    seen = visits.select("by_who", "access_id", "access_time", micros("access_time").alias("t"))
+    seen = seen.withColumn("_stretch", F.explode(seen_from))
+    ahead = Window.partitionBy("by_who", "_stretch").orderBy("t").rangeBetween(0, width_micros - 1)
+    counted = seen.withColumn("in_window", F.count(F.lit(1)).over(ahead))
+    return counted.where(F.col("_stretch") == stretch).drop("_stretch")
 
 
 def burst_visitors(access_logs: DataFrame, min_visits: int = 30, span_seconds: int = 60) -> DataFrame:
@@ -118,13 +113,13 @@ def sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     Returns ``by_who, session_start, session_end, visits, distinct_pages``.
     A gap of exactly ``gap_seconds`` stays in the session.
     """
-    first = ordered_scan(visits, "by_who", ["access_time", "access_id"], prev=["access_time"])
-    flagged = first.withColumn(
-        "starts",
-        (F.col("prev_access_time").isNull() | ((micros("access_time") - micros("prev_access_time")) > F.lit(gap_seconds * 1_000_000))).cast("int"),
-    ).drop("position", "prev_access_time")
-    numbered = ordered_scan(flagged, "by_who", ["access_time", "access_id"], sums=["starts"])
-    return numbered.groupBy("by_who", F.col("cum_starts").alias("session")).agg(
+    visits = with_previous(visits, "by_who", hour("access_time"), IN_TIME, "access_time", "previous_time")
+    silence = micros("access_time") - micros("previous_time")
+    starts = (F.col("previous_time").isNull() | (silence > F.lit(gap_seconds * 1_000_000))).cast("int")
+    # Stored, as the running sum reads the visits twice.
+    flagged = materialize(visits.withColumn("starts", starts).drop("previous_time"))
+    numbered = with_running_sum(flagged, "by_who", hour("access_time"), IN_TIME, "starts", "session")
+    return numbered.groupBy("by_who", "session").agg(
         F.min("access_time").alias("session_start"),
         F.max("access_time").alias("session_end"),
         F.count(F.lit(1)).alias("visits"),
@@ -134,12 +129,12 @@ def sessions(visits: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
 def visit_gap_alerts(visits: DataFrame, min_gap_seconds: int = 14 * 24 * 3600) -> DataFrame:
     """Visits that end a silence of at least ``min_gap_seconds`` for their visitor."""
-    scanned = ordered_scan(visits, "by_who", ["access_time", "access_id"], prev=["access_time"])
-    gap = micros("access_time") - micros("prev_access_time")
-    return scanned.where(F.col("prev_access_time").isNotNull() & (gap >= F.lit(min_gap_seconds * 1_000_000))).select(
+    visits = with_previous(visits, "by_who", hour("access_time"), IN_TIME, "access_time", "previous_time")
+    gap = micros("access_time") - micros("previous_time")
+    return visits.where(gap >= F.lit(min_gap_seconds * 1_000_000)).select(
         "access_id",
         "by_who",
         "access_time",
-        F.col("prev_access_time").alias("previous_time"),
+        "previous_time",
         F.floor(gap / F.lit(1_000_000)).cast("bigint").alias("gap_seconds"),
     )

@@ -1,73 +1,44 @@
-"""The ordered scan against a plain-Python scan, with hot keys spread over many partitions."""
+"""Neighbours and running sums within a key against plain Python, with keys cut into many stretches."""
 
 from __future__ import annotations
 
-import datetime as dt
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from rapport.operators.sequence import ordered_scan
+from rapport.operators.sequence import with_next, with_previous, with_running_sum
 
+ORDER = ["t", "id"]
 
-def brute(rows):
-    out = {}
-    by_key = {}
-    for r in rows:
-        by_key.setdefault(r[0], []).append(r)
-    for k, rs in by_key.items():
-        rs.sort(key=lambda r: (r[1], r[2]))
-        total = 0
-        prev = None
-        for i, r in enumerate(rs):
-            total += r[3]
-            out[r[2]] = (i, total, prev[1] if prev else None, prev[2] if prev else None)
-            prev = r
-    return out
 
+@pytest.fixture(scope="module")
+def rows():
+    # Made-up rows: key 1 holds most of them, one key is null, times repeat and values are missing at random.
+    pick = random.Random(3)
+    keys = [1] * 500 + [key for key in range(2, 30) for _ in range(pick.randint(1, 5))] + [None] * 9
+    return [(key, pick.randint(-40, 40), i, pick.choice([None, 0, 1, 5])) for i, key in enumerate(keys)]
 
-@pytest.mark.parametrize("partitions,batch", [(1, 10000), (7, 3), (13, 1)])
-def test_matches_plain_scan(spark, partitions, batch):
-    rnd = random.Random(partitions)
-    base = dt.datetime(2026, 1, 1)
-    rows = []
-    uid = 0
-    # Key 1 holds most rows (hot); keys 2..40 are small; times repeat.
-    for key, n in [(1, 600)] + [(k, rnd.randint(1, 5)) for k in range(2, 41)]:
-        for _ in range(n):
-            uid += 1
-            rows.append((key, base + dt.timedelta(seconds=rnd.randint(0, 50)), uid, rnd.randint(0, 3)))
-    df = spark.createDataFrame(rows, "k bigint, t timestamp_ntz, id bigint, w bigint")
-    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
-    try:
-        got = ordered_scan(df, "k", ["t", "id"], sums=["w"], prev=["t", "id"], num_partitions=partitions).collect()
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
-    want = brute(rows)
-    assert len(got) == len(rows)
-    assert {r.id: (r.position, r.cum_w, r.prev_t, r.prev_id) for r in got} == want
 
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_matches_plain_python(spark, rows, width):
+    df = spark.createDataFrame(rows, "k bigint, t bigint, id bigint, v bigint")
+    stretch = F.floor(F.col("t") / width)
+    df = with_previous(df, "k", stretch, ORDER, "v", "before")
+    df = with_next(df, "k", stretch, ORDER, "id", "after")
+    got = {r.id: (r.before, r.after, r.total) for r in with_running_sum(df, "k", stretch, ORDER, "v", "total").collect()}
+    want = {}
+    for key in {row[0] for row in rows}:
+        own = sorted((row for row in rows if row[0] == key), key=lambda row: row[1:3])
+        before = [None, *(row[3] for row in own[:-1])]
+        after = [*(row[2] for row in own[1:]), None]
+        totals = accumulate(row[3] or 0 for row in own)
+        want.update({row[2]: found for row, found in zip(own, zip(before, after, totals))})
+    assert got == want
 
-def test_descending_order_gives_next_values(spark):
-    rows = [(1, i, i * 10) for i in range(20)] + [(2, 5, 50)]
-    df = spark.createDataFrame(rows, "k bigint, id bigint, v bigint")
-    got = ordered_scan(df, "k", [F.desc("id")], prev=["v"], num_partitions=4).collect()
-    nxt = {r.id: r.prev_v for r in got if r.k == 1}
-    assert nxt[19] is None and nxt[0] == 10 and nxt[7] == 80
 
-
-def test_task_function_loads_without_this_package(tmp_path):
-    import os
-    import subprocess
-    import sys
-
-    from pyspark import cloudpickle
-
-    from rapport.operators.sequence import _make_scanner
-
-    data = cloudpickle.dumps(_make_scanner("k", ["w"], ["t"], {"w"}))
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    code = "import pickle, sys; pickle.loads(sys.stdin.buffer.read()); import importlib.util as u; assert u.find_spec('rapport') is None"
-    subprocess.run([sys.executable, "-c", code], input=data, cwd=tmp_path, env=env, check=True)
+def test_no_rows(spark):
+    empty = spark.createDataFrame([], "k bigint, t bigint, id bigint, v bigint")
+    rows = with_running_sum(with_previous(empty, "k", F.col("t"), ORDER, "v", "before"), "k", F.col("t"), ORDER, "v", "total")
+    assert rows.columns == [*empty.columns, "before", "total"] and rows.count() == 0
