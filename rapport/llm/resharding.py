@@ -65,36 +65,51 @@ def equal_shares(total: int, shards: int) -> list[int]:
     return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
-def reshard(documents: DataFrame, old_shard: str, shards: int, path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Write the documents to ``path`` in ``shards`` shards of nearly equal bytes and return what was written.
+def reshard(
+    documents: DataFrame, old_shard: str, shards: int | list[int], path: str, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Write the documents to ``path`` in new shards and return what was written.
 
-    ``old_shard`` names the column with the present shard, a whole number from
-    0.  Bytes stay in the shard of the same number as far as it has room.
+    ``shards`` is the number of shards of nearly equal bytes, or a list with
+    the bytes that each has room for.  ``old_shard`` names the column with the
+    present shard, a whole number from 0, or null for documents that are in
+    none yet.  Bytes stay in the shard of the same number as far as it has room.
     Cuts run through the largest documents first, so the last and most
     frequent ones pass between small documents.  A new shard's size differs
-    from the mean by less than the documents at its cuts.  Only Spark writes
+    from its share by less than the documents at its cuts.  Only Spark writes
     and commits the files; a lost executor's part is written again.  Null
     keys and texts and repeated rows are kept as they are.  Columns are those
-    of ``documents`` and ``shard``.
+    of ``documents`` and ``shard``, which takes the place of one of that name.
     """
     spark = documents.sparkSession
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
     totals = dict(documents.groupBy(old_shard).agg(F.sum(size)).collect())
-    supply = [totals.get(shard, 0) for shard in range(max([-1, *totals]) + 1)]
-    transfers = cheapest_transfers(supply, equal_shares(sum(supply), shards))
+    news = shards if isinstance(shards, int) else len(shards)
+    # Documents without a shard come from a number that no shard has.
+    nowhere = max([news - 1, *(shard for shard in totals if shard is not None)]) + 1
+    supply = [totals.get(shard, 0) for shard in range(nowhere)] + [totals.get(None, 0)]
+    demand = equal_shares(sum(supply), shards) if isinstance(shards, int) else shards
+    spare = sum(demand) - sum(supply)
+    if spare < 0:
+        raise ValueError(f"the new shards lack room for {-spare} bytes")
+    # Room that stays empty is filled from nowhere at no cost, wherever that moves the fewest bytes.
+    cost = [[int(old != new) for new in range(news)] for old in range(len(supply))] + [[0] * news]
+    transfers = {pair: n for pair, n in cheapest_transfers([*supply, spare], demand, cost).items() if pair[0] < len(supply)}
     cuts, reached = [], [0] * len(supply)
     for old, new in sorted(transfers, key=lambda pair: (pair[0] != pair[1], pair)):
         cuts.append((old, new, reached[old], reached[old] + transfers[old, new]))
         reached[old] = cuts[-1][3]
-    table = spark.createDataFrame(cuts, "_old int, shard int, _from long, _to long")
+    table = spark.createDataFrame(cuts, "_old int, _new int, _from long, _to long")
 
     # Larger powers of two come first; within one, documents are spread over 16 parts.
     part = (64 - F.floor(F.log2(size))).cast("int") * 16 + F.pmod(F.xxhash64(key), F.lit(16)).cast("int")
-    placed = running_total(documents, [old_shard], size, part, [key, text], "_before")
+    home = F.coalesce(F.col(old_shard), F.lit(nowhere)).cast("int")
+    placed = running_total(documents.withColumn("_home", home), ["_home"], size, part, [key, text], "_before")
     middle = F.col("_before") + F.floor(size / 2)
     placed = placed.join(
-        F.broadcast(table), (F.col(old_shard) == F.col("_old")) & (middle >= F.col("_from")) & (middle < F.col("_to"))
+        F.broadcast(table), (F.col("_home") == F.col("_old")) & (middle >= F.col("_from")) & (middle < F.col("_to"))
     )  # one row for each transfer, fewer than old and new shards together
-    placed.select(*documents.columns, "shard").write.partitionBy("shard").parquet(path)
-    schema = documents.select("*", F.lit(0).alias("shard")).schema
+    kept = [name for name in documents.columns if name.lower() != "shard"]
+    placed.select(*kept, F.col("_new").alias("shard")).write.partitionBy("shard").parquet(path)
+    schema = documents.select(*kept, F.lit(0).alias("shard")).schema
     return spark.read.schema(schema).parquet(path)

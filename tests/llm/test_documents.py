@@ -108,6 +108,23 @@ def test_resharding_keeps_rows_and_evens_out_bytes(docs, rows, scratch):
     assert max(sizes.values()) - min(sizes[i] for i in range(4)) <= 2 * max(len((r[1] or "").encode()) for r in rows)
 
 
+def test_resharding_to_given_room(spark, rows, scratch):
+    # Half of the documents have no shard yet, and the old shard's column is called like the new one.
+    placed = [(row[0], row[1], i % 3 if i % 2 else None) for i, row in enumerate(rows)]
+    old = spark.createDataFrame(placed, "doc_id long, text string, shard int")
+    sizes = Counter()
+    for _, text, shard in placed:
+        sizes[shard] += len((text or "").encode()) + 8
+    room = [sizes[0], sizes[1] + sizes[None] + 100, sizes[2] + 100]
+    stored = resharding.reshard(old, "shard", room, scratch + "/shards")
+    assert stored.columns == ["doc_id", "text", "shard"]
+    got = Counter((r.doc_id, r.text, r.shard) for r in stored.collect())
+    assert sum(got.values()) == len(placed)
+    assert not Counter(row for row in placed if row[2] is not None) - got  # whoever had a shard stays there
+    with pytest.raises(ValueError, match="lack room"):
+        resharding.reshard(old, "shard", [10, 10], scratch + "/small")
+
+
 def same_text(text):
     return (text or "").encode().lower()
 
