@@ -13,6 +13,11 @@ def approx_distinct_visitors_per_page(spark: SparkSession, root: str) -> DataFra
     return ap.approx_distinct_visitors_per_page(tables.access_logs(spark, root))
 
 
+def shared_page_audience(spark: SparkSession, root: str, page: int) -> DataFrame:
+    """Visitors that every other page has in common with one page."""
+    return ap.shared_page_audience(tables.access_logs(spark, root), page)
+
+
 def approx_heavy_hitter_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages with at least one percent of all visits."""
     return ap.approx_heavy_hitter_pages(tables.access_logs(spark, root))

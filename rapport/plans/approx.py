@@ -24,6 +24,22 @@ def approx_distinct_visitors_per_page(access_logs: DataFrame, lg_config_k: int =
     )
 
 
+def shared_page_audience(access_logs: DataFrame, page: int, lg_entries: int = 12) -> DataFrame:
+    """How many visitors of every other page also visited ``page``, estimated from theta sketches.
+
+    Unlike distinct-count sketches these can be intersected, so no visitor
+    lists are joined.  One sketch holds at most ``2 ** lg_entries`` hashes (32
+    KB at 12), which bounds the broadcast of the page's own.  Pages with fewer
+    visitors than that are compared exactly.  Columns ``what_page, visitors,
+    shared_visitors``; pages without a shared visitor are left out.
+    """
+    sketches = access_logs.where("what_page IS NOT NULL").groupBy("what_page").agg(F.theta_sketch_agg("by_who", lg_entries).alias("seen"))
+    own = access_logs.where(F.col("what_page") == page).agg(F.theta_sketch_agg("by_who", lg_entries).alias("own"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("seen", own.scalar()))
+    others = sketches.where(F.col("what_page") != page)
+    return others.select("what_page", F.theta_sketch_estimate("seen").alias("visitors"), shared.alias("shared_visitors")).where("shared_visitors > 0")
+
+
 def approx_heavy_hitter_pages(access_logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Pages receiving at least ``share`` of all visits, with their visit counts.
 

@@ -31,6 +31,26 @@ def test_distinct_visitors(spark, tables_root, folder):
     assert all(abs(got[p] - len(s)) <= max(0.15 * len(s), 3) for p, s in exact.items())
 
 
+@pytest.mark.parametrize("lg_entries", [12, 7])
+def test_shared_audience(spark, tables_root, lg_entries):
+    root = tables_root.replace("sf0.001", "odd")
+    seen = {}
+    for r in visits(root):
+        if r["by_who"] is not None and r["what_page"] is not None:
+            seen.setdefault(r["what_page"], set()).add(r["by_who"])
+    page = max(seen, key=lambda p: len(seen[p]))
+    own = seen.pop(page)
+    exact = {p: (len(people), len(people & own)) for p, people in seen.items() if people & own}
+    table = spark.read.parquet(f"{root}/access_logs.parquet")
+    got = {r.what_page: (r.visitors, r.shared_visitors) for r in plans.shared_page_audience(table, page, lg_entries).collect()}
+    if lg_entries == 12:  # holds every visitor of these pages
+        assert got == exact
+    else:
+        large = [p for p in exact if exact[p][1] >= 200]
+        assert large and all(abs(got[p][1] - exact[p][1]) <= 0.6 * exact[p][1] for p in large)
+    assert plans.shared_page_audience(table, -1).count() == 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_heavy_hitters(spark, tables_root, folder):
     root = tables_root.replace("sf0.001", folder)
