@@ -185,7 +185,7 @@ def stream_visitor_sessions(spark: SparkSession, root: str, out: str | None = No
 
     A late visit can join two sessions into one, so sessions are derived from
     the landed distinct visits (the stream's checkpointed, exactly-once
-    state) by an ordered scan, and never from arrival order.
+    state) in the order of their times, never of their arrival.
     """
     base = output_dir(spark, "stream_sessions", out)
     landed = land_distinct_visits(spark, root, base).where(F.col("access_time").isNotNull())
