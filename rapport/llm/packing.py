@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from rapport.session import new_work_dir
 
 # Words whose ids a Python worker remembers before it starts afresh.
 CACHE_WORDS = 500_000
+# Letters between ASCII marks other than the apostrophe: tokenizers cut here in any case.
+MARKED_WORD = re.compile(r"([!-&(-/:-@\[-`{-~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @dataclass
@@ -121,7 +124,11 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Run]:
 
 
 class WordTokenizer:
-    """Encodes each different word once, for tokenizers that drop white space and never join words across it."""
+    """Encodes each different word once.
+
+    For tokenizers that drop white space, never join words across it, and cut
+    letters from marks.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -129,6 +136,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.fold = str.lower if normalizer and normalizer.normalize_str("A") == "a" else str
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -139,13 +148,38 @@ class WordTokenizer:
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         ids = [list(map(known.get, words)) for words in cut]
         gaps = [found for found in zip(cut, ids) if None in found[1]]
-        new = list({word for words, found in gaps for word, word_ids in zip(words, found) if word_ids is None})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array("I", encoding.ids).tobytes()
+        self.learn({word for words, found in gaps for word, word_ids in zip(words, found) if word_ids is None})
         for words, found in gaps:
             found[:] = map(known.__getitem__, words)
         return [b"".join(found) for found in ids]
 
+    def learn(self, words: set[str]) -> None:
+        """Encode new words; those that differ only in case or in the marks around them share their letters' ids."""
+        known = self.known
+        parts, whole, plain = [], set(), set()
+        for word in words:
+            if match := MARKED_WORD.fullmatch(word):
+                before, letters, after = match.groups()
+                letters = self.fold(letters)
+                parts.append((word, before, letters, after))
+                whole.update(mark for mark in (before, after) if mark not in known)
+                if letters not in known:
+                    plain.add(letters)
+            else:
+                whole.add(word)
+        whole, plain = list(whole), list(plain)
+        for word, encoding in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
+            known[word] = array("I", encoding.ids).tobytes()
+        # One call for many words is cheaper; the tokenizer tells which word each id belongs to.
+        for start in range(0, len(plain), 1000):
+            some = plain[start : start + 1000]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids = array("I", encoding.ids).tobytes()
+            cuts = (4 * np.flatnonzero(np.diff(encoding.word_ids, prepend=-1))).tolist()
+            known.update((word, ids[a:b]) for word, a, b in zip(some, cuts, [*cuts[1:], len(ids)], strict=True))
+        for word, before, letters, after in parts:
+            known[word] = known[before] + known[letters] + known[after]
+
 
 def tokenize_pieces(
     documents: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text"
