@@ -75,8 +75,9 @@ def _read(file) -> Iterator[tuple]:
 
 
 def _merge(a: tuple, b: tuple) -> tuple:
-    """Keep the row with the larger key; count all rows and remember the blocks' groups."""
-    return max(a[0], b[0]), a[1] + b[1], a[2] + b[2]
+    """Keep the row with the larger key; count all rows and add the blocks' groups to the first list."""
+    a[2].extend(b[2])
+    return max(a[0], b[0]), a[1] + b[1], a[2]
 
 
 def equal_texts(documents: DataFrame, key: str = "doc_id", text: str = "text", table_bytes: int = TABLE_BYTES) -> DataFrame:
