@@ -21,6 +21,8 @@ from rapport.llm.text import blocks, keep_one
 # The bound of the training sample: labelled documents per language, and characters taken from each.
 SAMPLE_DOCUMENTS = 1000
 SAMPLE_CHARS = 1500
+# Groups of input tasks that choose their share of the sample by themselves first.
+SAMPLE_PARTS = 64
 # Long texts are compressed in parts of this size, so that the dictionary counts throughout.
 PART_BYTES = 1024
 # A text is rejected when the best dictionary saves less than this share over the second best.
@@ -33,13 +35,18 @@ LETTER = regex.compile(r"\p{L}")
 def sample_texts(labelled: DataFrame, language: str = "lang", text: str = "text", order: str = "doc_id") -> dict[str, bytes]:
     """Collect a bounded sample of different texts per language, chosen by a hash of ``order``.
 
-    Rows without text or language are passed over.
+    Rows without text or language are passed over.  The choice is made for
+    groups of input tasks first, so that no task sees what all tasks offer.
     """
-    first = Window.partitionBy("language").orderBy(F.xxhash64("order"), "order", "text")
+    order_by = F.xxhash64("order"), "order", "text"
+    in_part, overall = (F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)) for keys in (["language", "part"], ["language"]))
     rows = (
         labelled.select(F.col(language).alias("language"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(order).alias("order"))
         .where("language IS NOT NULL AND trim(text) != ''")
-        .withColumn("place", F.row_number().over(first))
+        .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(SAMPLE_PARTS)))
+        .withColumn("place", in_part)
+        .where(F.col("place") <= SAMPLE_DOCUMENTS)
+        .withColumn("place", overall)
         .where(F.col("place") <= SAMPLE_DOCUMENTS)
         .select("language", "text")
         .distinct()
