@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rapport.llm.suffix_array import common_prefixes, suffix_array
-from rapport.llm.text import blocks, content, span_hashes, squeeze, unsqueeze
+from rapport.llm.text import BLOCK_BYTES, blocks, content, span_hashes, squeeze, unsqueeze
 from rapport.session import new_work_dir
 
 # Bytes of the strings that must not repeat, and of the grams that bring equal strings together.
@@ -66,6 +66,22 @@ def stretches(data: np.ndarray, offsets: np.ndarray, passage: int, gram: int) ->
     return row, begin - offsets[row], count, place - begin, grams[place], whole
 
 
+def stretches_in_parts(
+    data: np.ndarray, offsets: np.ndarray, passage: int, gram: int, part: int = BLOCK_BYTES
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """The stretches of all texts, or of a single text longer than ``part`` bytes in parts.
+
+    Parts overlap by a passage less one byte, so each passage starts in exactly one.
+    """
+    if len(offsets) > 2 or len(data) <= part:
+        yield stretches(data, offsets, passage, gram)
+        return
+    for begin in range(0, len(data), part):
+        piece = data[begin : begin + part + passage - 1]
+        row, start, *others = stretches(piece, np.array([0, len(piece)]), passage, gram)
+        yield row, start + begin, *others
+
+
 def _shared_lengths(texts: list[bytes], width: int) -> list[int]:
     """For each text, the most leading bytes that it shares with any other one."""
     order = sorted(range(len(texts)), key=texts.__getitem__)
@@ -134,10 +150,10 @@ def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            row, start, count, place, key, whole = stretches(*content(block.column("text")), passage, gram)
-            arrays = [pa.array(x.astype(np.int64)) for x in (key.view(np.int64), whole.view(np.int64))]
-            at = start << 32 | count << 16 | place  # one number takes less room in shuffles
-            yield pa.record_batch([block.column("doc").take(pa.array(row)), *arrays, pa.array(at)], ["doc", "gram", "whole", "at"])
+            for row, start, count, place, key, whole in stretches_in_parts(*content(block.column("text")), passage, gram):
+                arrays = [pa.array(x.view(np.int64)) for x in (key, whole)]
+                at = start << 32 | count << 16 | place  # one number takes less room in shuffles
+                yield pa.record_batch([block.column("doc").take(pa.array(row)), *arrays, pa.array(at)], ["doc", "gram", "whole", "at"])
 
     path = new_work_dir(spark, "stretches")
     columns = "doc long, gram long, whole long, at long"

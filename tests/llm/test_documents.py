@@ -10,8 +10,11 @@ import hashlib
 import os
 import random
 import re
+import zlib
+from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -82,9 +85,29 @@ def test_packing_places_every_token_once(docs, rows, empty):
     assert sum(r.length for r in packed) == sum(lengths)
     assert len(packed) == sum(-(-n // 64) for n in lengths)
     assert len(sequences) <= 1.1 * sum(lengths) / 64 + 1
+
+    expected = Counter()
+    for row in rows:
+        ids = array("I", [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 0])
+        for piece, start in enumerate(range(0, len(ids), 64)):
+            part = ids[start : start + 64]
+            expected[row[0], piece, start, len(part), zlib.crc32(part.tobytes())] += 1
+    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in packed) == expected
     assert packing.pack_documents(empty, definition).count() == 0
 
 
+def test_word_tokenizer_equals_the_library():
+    definition = jobs.tokenizer_file("word_bpe_49k.json")
+    known = Tokenizer.from_str(definition)
+    known.encode_special_tokens = True
+    pick = random.Random(2)
+    # Made-up strings of characters at which tokenizers may cut: marks, joined accents, letters that change when lowered.
+    symbols = [*"aAsStTzZ'\"’.,;!?()<>|=-_ \n\t059éÉßİſªΣ中\u0301\u0338\u0307Ÿ×🙂\u200d", "'s", "'LL", "<|endoftext|>"]
+    texts = ["".join(pick.choices(symbols, k=pick.randint(0, 14))) for _ in range(20_000)]
+    expected = [array("I", found.ids).tobytes() for found in known.encode_batch(texts, add_special_tokens=False)]
+    assert packing.WordTokenizer(definition).encode(texts) == expected
+
+
 def test_large_pieces_pair_up_best():
     runs = packing.pack_lengths({60: 3, 40: 3, 50: 2, 35: 1, 5: 1}, 100)
     assert max(run.first + run.count - 1 for run in runs) == 4
@@ -190,6 +213,17 @@ def test_suffix_array_equals_sorting():
             assert symbols[order[k] :][: shared[k]] == symbols[order[k - 1] :][: shared[k]]
 
 
+def test_long_texts_are_cut_into_the_same_stretches():
+    data = np.frombuffer(random.Random(4).randbytes(5000), np.uint8) % 4
+
+    def grams(found):
+        return {s + i: (s + p, key) for _, starts, counts, places, keys, _ in found for s, n, p, key in zip(starts, counts, places, keys) for i in range(n)}
+
+    whole = grams(passages.stretches_in_parts(data, np.array([0, 5000]), 20, 10))
+    assert sorted(whole) == list(range(5000 - 20 + 1))
+    assert grams(passages.stretches_in_parts(data, np.array([0, 5000]), 20, 10, part=300)) == whole
+
+
 def test_repeated_passages(docs, rows, empty):
     texts = [(r[1] or "").encode() for r in rows]
     starts = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
