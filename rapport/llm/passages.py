@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rapport.llm.suffix_array import common_prefixes, suffix_array
-from rapport.llm.text import BLOCK_BYTES, blocks, content, span_hashes, squeeze, unsqueeze
+from rapport.llm.text import blocks, content, span_hashes, squeeze, unsqueeze
 from rapport.session import new_work_dir
 
 # Bytes of the strings that must not repeat, and of the grams that bring equal strings together.
@@ -27,6 +27,8 @@ PASSAGE = 200
 GRAM = 100
 # Symbols that one suffix array covers, unless a single gram has more.
 SORT_SYMBOLS = 200_000
+# Bytes of text that are cut into stretches at once; each byte takes over 100 bytes of memory meanwhile.
+PART_BYTES = 512 << 10
 
 _PLACE_BITS = np.uint64(28)
 
@@ -67,7 +69,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, passage: int, gram: int) ->
 
 
 def stretches_in_parts(
-    data: np.ndarray, offsets: np.ndarray, passage: int, gram: int, part: int = BLOCK_BYTES
+    data: np.ndarray, offsets: np.ndarray, passage: int, gram: int, part: int = PART_BYTES
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The stretches of all texts, or of a single text longer than ``part`` bytes in parts.
 
@@ -149,7 +151,7 @@ def repeated_ranges(texts: DataFrame, passage: int = PASSAGE, gram: int = GRAM)
     spark = texts.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", PART_BYTES):
             for row, start, count, place, key, whole in stretches_in_parts(*content(block.column("text")), passage, gram):
                 arrays = [pa.array(x.view(np.int64)) for x in (key, whole)]
                 at = start << 32 | count << 16 | place  # one number takes less room in shuffles
