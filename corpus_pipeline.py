@@ -48,8 +48,13 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS)
+    """Tokenize the documents and fill sequences of 2048 tokens with them.
+
+    Each row holds the token ids of one piece of a document.  The pieces of a
+    sequence follow each other in the order of their places.
+    """
+    packed = packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS, tokens=True)
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
 
 
 STAGES = [

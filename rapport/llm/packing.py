@@ -246,17 +246,26 @@ def place_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFram
     return ranked.mapInArrow(look_up, schema)
 
 
-def pack_documents(documents: DataFrame, definition: str, capacity: int = 2048, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(
+    documents: DataFrame, definition: str, capacity: int = 2048, key: str = "doc_id", text: str = "text", tokens: bool = False
+) -> DataFrame:
     """Pack all documents into as few sequences as possible of at most ``capacity`` tokens.
 
     Returns one row per piece: ``key``, ``piece``, ``start``, ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset``.  Documents longer than a
-    sequence are cut; no other is.  Null keys and repeated rows are packed
-    like any other.
+    ``ids_crc32``, ``sequence_id`` and ``offset``; with ``tokens`` also
+    ``ids``, the token ids as little-endian unsigned 32-bit integers.
+    Documents longer than a sequence are cut; no other is.  Null keys and
+    repeated rows are packed like any other.
     """
-    crc = F.crc32("ids").alias("ids_crc32")
-    pieces = tokenize_pieces(documents, definition, capacity, key=key, text=text).select(key, "piece", "start", "length", crc)
-    path = new_work_dir(documents.sparkSession, "pieces")
+    spark = documents.sparkSession
+    about = [key, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    pieces = tokenize_pieces(documents, definition, capacity, key=key, text=text)
+    pieces = pieces.select(*about, *(["ids", F.monotonically_increasing_id().alias("number")] if tokens else []))
+    path = new_work_dir(spark, "pieces")
     pieces.write.parquet(path)
-    stored = documents.sparkSession.read.schema(pieces.schema).parquet(path)
-    return place_pieces(stored, capacity, [key, "piece", "ids_crc32"])
+    stored = spark.read.schema(pieces.schema).parquet(path)
+    placed = place_pieces(stored.drop("ids"), capacity, [key, "piece", "ids_crc32"])
+    if not tokens:
+        return placed
+    # Only the places are worked out in Python; the ids join them afterwards.
+    return placed.join(stored.select("number", "ids"), "number").drop("number")

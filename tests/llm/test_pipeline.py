@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from rapport.llm.jobs import DOCUMENTS
+from rapport.llm.jobs import DOCUMENTS, tokenizer_file
 
 
 def made_up_documents():
@@ -44,6 +47,17 @@ def test_stages(spark):
         assert row.n_chars == len(row.text)
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert {row.doc_id for row in packed} == left
+    # The sequences hold the tokens of all texts that are left, each text ended by id 0, without gaps.
+    tokenizer = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json"))
+    texts, sequences = {i: [] for i in left}, {}
+    for row in packed:
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        sequence = sequences.setdefault(row.sequence_id, [])
+        assert row.offset == len(sequence) and row.start == len(texts[row.doc_id])
+        sequence += ids
+        texts[row.doc_id] += ids
+    assert texts == {i: [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0] for i, row in kept.items()}
+    assert max(map(len, sequences.values())) <= 2048
 
 
 def test_empty_table(spark, scratch):
