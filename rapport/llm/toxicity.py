@@ -1,15 +1,17 @@
 """Toxicity of texts from two language models, one of toxic and one of ordinary texts.
 
-Both are Kneser-Ney models: what counts for a word is after how many different
-words it follows in the texts of a class, not how often, so copied texts add
-nothing.  Words that a class has seldom or never seen back off to the counts
-that both classes share.
+Both are Kneser-Ney models of pairs of words: how likely a word is after the one
+before it, by the texts of a class that hold the pair.  Pairs back off to the
+word alone, for which counts after how many different words it follows, not how
+often.  Words that a class has seldom or never seen back off to the counts that
+both classes share.  Equal texts count once.
 
 A word speaks for toxicity when it is far likelier in toxic texts.  A text's
 evidence is how much its words exceed that margin of the log likelihoods, per
 word of the text.  Milder differences only tell languages and topics apart.
-The words that exceed it form a table of weights, which grows with the labelled
-texts: every task knows those that follow the most words, the others are joined.
+After a word that it seldom follows in toxic texts, a word counts as it does alone.
+The words and pairs that matter form a table of weights, which grows with the
+labelled texts: every task knows the commonest, the others are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from rapport.llm.text import BLOCK_BYTES, blocks, content, span_hashes, squeeze, stored, unsqueeze
 
 DISCOUNT = 0.75
-# A word must follow so many different words in toxic texts before it counts.
+# A word must follow so many different words in toxic texts before it counts, a pair must be in so many of them.
 MIN_CONTEXTS = 3
 # Log likelihood by which a word must be likelier in toxic texts.
 MARGIN = 3.0
@@ -37,8 +39,6 @@ FILTER_BITS = 1 << 26
 # The bound of the sample of labelled texts that turns evidence into probabilities.
 SAMPLE_TEXTS = 20_000
 
-TOXIC, ORDINARY = 1, 2
-
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -78,40 +78,69 @@ def marked_texts(documents: DataFrame, marks: DataFrame) -> DataFrame:
     return squeeze(chosen).join(marks.hint("merge"), "key").select("squeezed", "toxic")
 
 
+def pair_keys(pairs: np.ndarray) -> np.ndarray:
+    """Keys of pairs of words, two 32-bit keys each, whose last bits depend on both words."""
+    pairs = pairs.view(np.uint64)
+    return (pairs ^ (pairs >> np.uint64(38))).view(np.int64)
+
+
 def word_pairs(labelled: DataFrame) -> DataFrame:
-    """The second ``word`` of all different pairs of neighbouring words, and in which ``classes`` they occur (bits)."""
+    """All different pairs of neighbouring words: ``first``, ``word``, ``key``, and how many texts of each class hold them.
+
+    Equal texts of a class count once.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "squeezed", BLOCK_BYTES // 4):
             row, word = word_keys(*content(pa.array(unsqueeze(block.column("squeezed")), pa.large_binary())))
-            kind = np.where(block.column("toxic").to_numpy(zero_copy_only=False) == 1, TOXIC, ORDINARY)
             follows = np.flatnonzero(row[1:] == row[:-1]) + 1
-            for of_class in (TOXIC, ORDINARY):
-                chosen = follows[kind[row[follows]] == of_class]
-                pairs = np.unique((word[chosen] << 32) | word[chosen - 1])
-                yield pa.record_batch([pa.array(pairs), pa.array(np.full(len(pairs), of_class, np.int8))], ["pair", "classes"])
+            pairs, at = np.unique((word[follows - 1] << 32) | word[follows], return_inverse=True)
+            held = np.unique(at * block.num_rows + row[follows])  # each pair once for each text
+            is_toxic = block.column("toxic").to_numpy(zero_copy_only=False)[held % block.num_rows] == 1
+            counts = [np.bincount(held[chosen] // block.num_rows, minlength=len(pairs)) for chosen in (is_toxic, ~is_toxic)]
+            columns = [pairs >> 32 & 0xFFFFFFFF, pairs & 0xFFFFFFFF, pair_keys(pairs), *counts]
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names)
 
-    pairs = labelled.mapInArrow(collect, "pair long, classes byte")
-    pairs = pairs.groupBy("pair").agg(F.bit_or("classes").alias("classes"))
-    return pairs.select(F.shiftrightunsigned("pair", 32).alias("word"), "classes")
+    names = ["first", "word", "key", "toxic", "ordinary"]
+    pairs = labelled.distinct().mapInArrow(collect, ", ".join(f"{name} long" for name in names))
+    return pairs.groupBy("first", "word", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
 def word_weights(labelled: DataFrame) -> DataFrame:
-    """Words that speak for toxicity: ``key``, ``weight`` (how far they exceed the margin) and ``contexts``."""
-    toxic, ordinary = (F.count_if(F.col("classes").bitwiseAND(bit) != 0) for bit in (TOXIC, ORDINARY))
-    words = word_pairs(labelled).groupBy("word").agg(toxic.alias("toxic"), ordinary.alias("ordinary"), F.count(F.lit(1)).alias("either"))
-    words = stored(words, "word_contexts")
-    sums = words.agg(*(F.sum(name).alias(name) for name in ("toxic", "ordinary", "either")), *(F.count_if(F.col(name) > 0).alias(f"{name}_words") for name in ("toxic", "ordinary"))).first()
+    """What speaks for toxicity: ``key`` of a word or a pair, ``weight`` and ``contexts``.
+
+    A word's weight is how far its likelihoods exceed the margin.  A pair's is
+    what has to be added to the weight of its second word, because that word
+    is likelier or less likely after the first.
+    """
+    pairs = stored(word_pairs(labelled), "word_pairs")
+    classes = ("toxic", "ordinary")
+    seen = [F.count_if(F.col(name) > 0).alias(name) for name in classes]
+    words = stored(pairs.groupBy("word").agg(*seen, F.count(F.lit(1)).alias("either")), "word_contexts")
+    sums = words.agg(*(F.sum(name).alias(name) for name in (*classes, "either")), *(F.count_if(F.col(name) > 0).alias(f"{name}_words") for name in classes)).first()
     if not sums.toxic or not sums.ordinary:
         return words.selectExpr("word AS key", "0D AS weight", "toxic AS contexts").where("false")
 
     def likelihood(name: str):
+        """Of a word after any other: by the different words that it follows, backed off to both classes."""
         backoff = DISCOUNT * sums[f"{name}_words"] * F.col("either") / sums.either
         return (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + backoff) / sums[name]
 
-    weight = F.log(likelihood("toxic") / likelihood("ordinary")) - MARGIN
-    found = words.select(F.col("word").alias("key"), weight.alias("weight"), F.col("toxic").alias("contexts"))
-    return stored(found.where(f"weight > 0 AND contexts >= {MIN_CONTEXTS}"), "word_weights")
+    def likelihood_after(name: str):
+        """Of a word after the first of its pair, backed off to the word after any other."""
+        backoff = DISCOUNT * F.col(f"{name}_followers") * F.col(f"{name}_alone")
+        found = (F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + backoff) / F.col(f"{name}_total")
+        return F.when(F.col(f"{name}_total") > 0, found).otherwise(F.col(f"{name}_alone"))
+
+    excess = F.greatest(F.log(likelihood("toxic") / likelihood("ordinary")) - MARGIN, F.lit(0.0))
+    alone = words.select("word", *(likelihood(name).alias(f"{name}_alone") for name in classes), F.when(F.col("toxic") >= MIN_CONTEXTS, excess).otherwise(0.0).alias("weight"), F.col("toxic").alias("contexts"))
+    often = pairs.where(f"toxic >= {MIN_CONTEXTS}")
+    followers = pairs.groupBy("first").agg(*(F.sum(name).alias(f"{name}_total") for name in classes), *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in classes))
+    often = often.join(followers, "first").join(alone.drop("contexts"), "word")
+    excess_after = F.greatest(F.log(likelihood_after("toxic") / likelihood_after("ordinary")) - MARGIN, F.lit(0.0))
+    of_pairs = often.select("key", (excess_after - F.col("weight")).alias("weight"), F.col("toxic").alias("contexts"))
+    found = alone.select(F.col("word").alias("key"), "weight", "contexts").unionByName(of_pairs)
+    return stored(found.where("weight != 0"), "word_weights")
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -124,7 +153,7 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 
 
 def evidence(documents: DataFrame, weights: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text of each document by ``evidence``, the sum of its weights per word; 0 for texts without words."""
+    """Replace the text of each document by ``evidence``: the weights of its words and pairs, per word; 0 without words."""
     top = weights.orderBy(F.desc("contexts"), "key").limit(KNOWN).select("key", F.col("weight").cast("float").alias("weight"), "contexts").toArrow()
     last = min(zip(top.column("contexts").to_pylist(), (-k for k in top.column("key").to_pylist())), default=(0, 0))
     rare = weights.where(f"contexts < {last[0]} OR (contexts = {last[0]} AND key > {-last[1]})")
@@ -136,9 +165,12 @@ def evidence(documents: DataFrame, weights: DataFrame, text: str = "text") -> Da
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, weight, rare_bits = shared.value
         number = TaskContext.get().partitionId() << 40
-        for block in blocks(batches, text):
+        for block in blocks(batches, text, BLOCK_BYTES // 4):
             row, found = word_keys(*content(block.column(text)))
             words = np.bincount(row, minlength=block.num_rows)
+            follows = np.flatnonzero(row[1:] == row[:-1]) + 1
+            found = np.append(found, pair_keys((found[follows - 1] << 32) | found[follows]))
+            row = np.append(row, row[follows])
             found, back = np.unique(found, return_inverse=True)
             at = np.minimum(np.searchsorted(keys, found), max(len(keys) - 1, 0))
             known = keys[at] == found if len(keys) else np.zeros(len(found), bool)

@@ -45,6 +45,21 @@ def test_scores(spark, texts, monkeypatch):
     assert again == pytest.approx(score, abs=1e-5)
 
 
+def test_harmless_words_that_insult_together(spark):
+    """Both words occur in all texts, but only toxic ones hold them side by side in this order."""
+    pick = random.Random(8)
+    words = [f"{a}{b}{c}" for a in "bdfg" for b in "aeiou" for c in "lmn"]
+    rows = []
+    for i in range(400):
+        text = [pick.choice(words) for _ in range(40)]
+        for at in (5, 15, 25):
+            text[at : at + 2] = ["wooden", "spoon"] if i % 5 == 0 else ["spoon", "wooden"]
+        rows.append((i, " ".join(text), None, None))
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
+    score = dict(map(tuple, toxicity.score_toxicity(spark.createDataFrame(rows, DOCUMENTS), labels, "doc_id % 4 != 2").collect()))
+    assert all((score[i] >= 0.5) == (i % 5 == 0) for i in range(400))
+
+
 def test_nothing_to_learn_from(spark, texts):
     docs = spark.createDataFrame(texts[:9], DOCUMENTS)
     none = spark.createDataFrame([], "doc_id long, toxic int")
