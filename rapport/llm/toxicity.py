@@ -61,21 +61,29 @@ def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def marked_texts(documents: DataFrame, marks: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of all documents with a mark; both tables have ``key``.
+    """``squeezed`` text and ``toxic`` of all documents with a mark, equal texts of a class once; both tables have ``key``.
 
-    Only marked documents travel, and compressed; a few others do where their
-    keys fall on the same bit.
+    Digests tell which document stands for its equals, so that each different
+    text travels once, and compressed; a few others do where their keys fall
+    on the same bit.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(key_filter(marks))
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slot = batch.column("key").to_numpy(zero_copy_only=False) % FILTER_BITS
-            yield batch.filter(pa.array(shared.value[slot >> 6] >> (slot & 63) & 1 == 1))
+    def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(key_filter(keys))
 
-    chosen = documents.where("key IS NOT NULL").mapInArrow(choose, documents.schema)
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                slot = batch.column("key").to_numpy(zero_copy_only=False) % FILTER_BITS
+                yield batch.filter(pa.array(shared.value[slot >> 6] >> (slot & 63) & 1 == 1))
+
+        return rows.where("key IS NOT NULL").mapInArrow(choose, rows.schema)
+
+    texts = documents.withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
+    equals = among(texts.select("key", "digest"), marks).join(marks, "key").groupBy("digest", "toxic")
+    chosen = stored(equals.agg(F.min("key").alias("key")), "marked_texts")
     # Always the same kind of join, whatever the number of marks: a text is read and compressed once.
-    return squeeze(chosen).join(marks.hint("merge"), "key").select("squeezed", "toxic")
+    found = squeeze(among(texts, chosen)).join(chosen.hint("merge"), ["key", "digest"])
+    return found.dropDuplicates(["key", "digest"]).select("squeezed", "toxic")
 
 
 def pair_keys(pairs: np.ndarray) -> np.ndarray:
@@ -87,7 +95,8 @@ def pair_keys(pairs: np.ndarray) -> np.ndarray:
 def word_pairs(labelled: DataFrame) -> DataFrame:
     """All different pairs of neighbouring words: ``first``, ``word``, ``key``, and how many texts of each class hold them.
 
-    Equal texts of a class count once.
+    Both words travel and are stored as one number, as there are far more
+    pairs than anything else.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +107,15 @@ def word_pairs(labelled: DataFrame) -> DataFrame:
             held = np.unique(at * block.num_rows + row[follows])  # each pair once for each text
             is_toxic = block.column("toxic").to_numpy(zero_copy_only=False)[held % block.num_rows] == 1
             counts = [np.bincount(held[chosen] // block.num_rows, minlength=len(pairs)) for chosen in (is_toxic, ~is_toxic)]
-            columns = [pairs >> 32 & 0xFFFFFFFF, pairs & 0xFFFFFFFF, pair_keys(pairs), *counts]
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in columns], names)
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in (pairs, *counts)], names)
 
-    names = ["first", "word", "key", "toxic", "ordinary"]
-    pairs = labelled.distinct().mapInArrow(collect, ", ".join(f"{name} long" for name in names))
-    return pairs.groupBy("first", "word", "key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    names = ["pair", "toxic", "ordinary"]
+    pairs = labelled.mapInArrow(collect, ", ".join(f"{name} long" for name in names))
+    pairs = stored(pairs.groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")), "word_pairs")
+    pair = F.col("pair")
+    first, word = F.shiftrightunsigned(pair, 32), pair.bitwiseAND(F.lit(0xFFFFFFFF))
+    key = pair.bitwiseXOR(F.shiftrightunsigned(pair, 38))  # as pair_keys
+    return pairs.select(first.alias("first"), word.alias("word"), key.alias("key"), "toxic", "ordinary")
 
 
 def word_weights(labelled: DataFrame) -> DataFrame:
@@ -113,7 +125,7 @@ def word_weights(labelled: DataFrame) -> DataFrame:
     what has to be added to the weight of its second word, because that word
     is likelier or less likely after the first.
     """
-    pairs = stored(word_pairs(labelled), "word_pairs")
+    pairs = word_pairs(labelled)
     classes = ("toxic", "ordinary")
     seen = [F.count_if(F.col(name) > 0).alias(name) for name in classes]
     words = stored(pairs.groupBy("word").agg(*seen, F.count(F.lit(1)).alias("either")), "word_contexts")

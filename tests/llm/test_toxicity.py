@@ -72,3 +72,9 @@ def test_held_out_accuracy(spark):
     scored = jobs.toxic_documents(spark, root).where("held_out").join(jobs.labels(spark, root).where("toxic IS NOT NULL"), "doc_id")
     found = dict(scored.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert found[1] >= 0.9 and found[0] <= 0.02
+
+
+def test_equal_texts_travel_once(spark):
+    docs = spark.createDataFrame([(i, "same words" if i < 8 else f"text {i}") for i in (*range(10), 3)], "key long, text string")
+    marks = spark.createDataFrame([(i, int(i < 2)) for i in range(9)], "key long, toxic int")
+    assert sorted(row.toxic for row in toxicity.marked_texts(docs, marks).collect()) == [0, 0, 1]
