@@ -37,6 +37,9 @@ SIGNATURE_WORDS = 8
 FREQUENT = 1 << 17
 # Sets are compared with so many leaders before all pairs of different groups are.
 LEADERS = 2
+# Rows of tiles know so many shingles that their set shared before. A pair that has one of them in common
+# has met already; more of them only save repeated meetings.
+EARLIER = 3
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -192,6 +195,20 @@ def groups_of(links: DataFrame) -> DataFrame:
     return connected_components(links.toDF("person_id", "my_friend")).toDF("set", "group")
 
 
+def meetings(tiles: DataFrame) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) of different groups that share a tile and may be similar; few are listed twice."""
+    in_order = Window.partitionBy("set").orderBy(F.desc("left"))
+    tiles = tiles.withColumn("earlier", F.array(*(F.lag("shingle", i).over(in_order) for i in range(1, EARLIER + 1))))
+    # Both sides are the same rows, dealt out once. The larger set, by its band, is on the left.
+    whole = F.struct("set", "group", "n", "left", "band", "signature", "earlier")
+    met = tiles.select("shingle", whole.alias("x")).join(tiles.select("shingle", whole.alias("y")), "shingle")
+    bands = F.col("x.band") - F.col("y.band")
+    met = met.where((F.col("x.group") != F.col("y.group")) & ((bands == 1) | ((bands == 0) & (F.col("x.set") < F.col("y.set")))))
+    before = F.coalesce(F.arrays_overlap("x.earlier", "y.earlier"), F.lit(False))
+    met = met.where(enough_left("x", "y") & may_link("x", "y") & ~before)
+    return met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
+
+
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents that are linked by similar texts, directly or through others.
 
@@ -242,12 +259,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     placed = tiles.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(sets.select("set", "signature"), "set")
-    whole = F.struct("set", "group", "n", "left", "signature")
-    left = placed.select("shingle", whole.alias("x"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
-    right = placed.select("shingle", "band", whole.alias("y"), F.col("band").alias("own"))
-    met = left.join(right, ["shingle", "band"]).where((F.col("x.group") != F.col("y.group")) & enough_left("x", "y") & may_link("x", "y"))
-    pairs = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-    pairs = stored(near(pairs), "pairs")
+    pairs = stored(near(meetings(placed).distinct()), "pairs")
     if not pairs.isEmpty():
         more = stored(linked(pairs, texts_of(pairs)), "more_links")
         groups = groups_of(links.unionByName(more))

@@ -194,6 +194,13 @@ def test_similar_documents(docs, rows, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_meet_once(spark):
+    """Two sets that share their first 40 shingles are listed for the first of these only."""
+    rows = [(shingle, 20, name, name, 300, 300 - shingle, [0] * 8) for name in (1, 2) for shingle in range(40)]
+    tiles = spark.createDataFrame(rows, "shingle long, band int, `set` long, `group` long, n long, left long, signature array<long>")
+    assert jaccard_join.meetings(tiles).collect() == [(1, 2)]
+
+
 def test_similar_documents_with_signatures_of_different_lengths(spark):
     words = [f"w{i}" for i in range(1100)]
     texts = [" ".join(words[:n]) for n in (1100, 1000, 830, 700)] + [" ".join(words[::-1])]
