@@ -59,6 +59,14 @@ def connected_components(friendships: DataFrame) -> DataFrame:
 # PageRank
 
 
+def dealt_links(links: DataFrame) -> DataFrame:
+    """Deal links out by ``src`` and sort them once, so that in every round only the ranks travel to them."""
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = links.repartition(parts, "src").sortWithinPartitions("src").persist()
+    dealt.count()
+    return dealt
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, checkpoint_every: int = 4) -> DataFrame:
     """Stationary PageRank with damping 0.85 and dangling mass spread evenly.
 
@@ -80,8 +88,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, che
     if n == 0:
         return spark.createDataFrame([], "person_id bigint, rank double")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = materialize(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
+    links = dealt_links(
+        materialize(edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share")))
     )
     state = materialize(
         vertices.join(out_weight.withColumnRenamed("src", "v"), "v", "left").select(

@@ -225,3 +225,11 @@ def test_two_hop_reach_estimates_large_neighbourhoods(spark):
         else:
             assert abs(got[v] - w) <= 0.05 * w
     assert got[5001] == 2 and got[5000] == 3
+
+
+def test_pagerank_moves_only_ranks_between_rounds(spark):
+    links = gp.dealt_links(spark.createDataFrame([(i % 50, i, 1.0) for i in range(500)], "src long, dst long, share double"))
+    ranks = spark.createDataFrame([(i, 0.1) for i in range(500)], "src long, rank double")
+    plan = links.join(ranks.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    links.unpersist()
