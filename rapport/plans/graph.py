@@ -116,8 +116,11 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tolerance: float = 5e-4, che
         delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         if delta is None or delta <= tolerance:
             break
+    # Stored before the caches go, so that the last rounds aren't computed again.
+    ranks = materialize(state.select(F.col("v").alias("person_id"), "rank"))
     keeper.release()
-    return state.select(F.col("v").alias("person_id"), "rank")
+    links.unpersist()
+    return ranks
 
 
 def friendship_pagerank(friendships: DataFrame) -> DataFrame:

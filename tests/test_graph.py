@@ -233,3 +233,9 @@ def test_pagerank_moves_only_ranks_between_rounds(spark):
     plan = links.join(ranks.hint("merge"), "src")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ENSURE_REQUIREMENTS") == 1
     links.unpersist()
+
+
+def test_pagerank_is_stored_when_it_returns(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (4, 1, 1.0)], "src long, dst long, weight double")
+    ranks = gp.pagerank(spark.range(1, 5).toDF("v"), edges, tolerance=10.0, checkpoint_every=1000)
+    assert "Join" not in ranks._jdf.queryExecution().executedPlan().toString()
