@@ -1,7 +1,7 @@
 """Analyses of the visit log (``access_logs``).
 
 Visits are skewed: one page can take a large share of all visits and a few
-automated visitors make thousands of visits.  Every aggregation here is
+automated visitors make thousands of visits.  Most aggregations here are
 keyed so that Spark's map-side partial aggregate collapses a hot key before
 the shuffle, and joins happen only after aggregation, on unique keys.
 """
@@ -17,11 +17,12 @@ from rapport.functions import access_type_key, date_literal, ntz_literal
 from rapport.operators.graph import pair_directions
 from rapport.operators.profiles import one_profile_per_person, with_country
 from rapport.operators.ranking import above_mean
+from rapport.operators.tasks import tasks_for
 
 
 def distinct_visits(access_logs: DataFrame) -> DataFrame:
     """One row per ``access_id``; repeated deliveries of a visit are identical copies."""
-    return access_logs.dropDuplicates(["access_id"])
+    return access_logs.repartition(tasks_for(access_logs), "access_id").dropDuplicates(["access_id"])
 
 
 def page_visit_counts(access_logs: DataFrame) -> DataFrame:
@@ -227,23 +228,25 @@ def monthly_visit_report(access_logs: DataFrame, profiles: DataFrame, countries:
     ``level`` says how many of the three columns a row is split by; the others
     are NULL.  Visits are counted per cell and visitor before the subtotals are
     formed, so each level counts a visitor once without keeping sets of ids.
+    All cells of a visitor lie in one task, where the levels are formed too.
     """
     owners = with_country(one_profile_per_person(profiles), countries)
     visits = distinct_visits(access_logs.select("access_id", "by_who", "what_page", "access_type", "access_time"))
+    # Hashing the owners leaves the visits unsorted.
+    owners = owners.select(F.col("person_id").alias("what_page"), "country").hint("shuffle_hash")
+    split_by = ["month", "country", "access_type"]
     cells = (
-        visits.join(owners.select(F.col("person_id").alias("what_page"), "country"), "what_page", "left")
-        .groupBy(
-            F.trunc("access_time", "month").alias("month"),
-            "country",
-            access_type_key("access_type").alias("access_type"),
-            "by_who",
-        )
+        visits.join(owners, "what_page", "left")
+        .select(F.trunc("access_time", "month").alias("month"), "country", access_type_key("access_type").alias("access_type"), "by_who")
+        .repartition(tasks_for(access_logs), "by_who")
+        .groupBy(*split_by, "by_who")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    split_by = ["month", "country", "access_type"]
-    sets = [[*split_by[:level], "by_who"] for level in range(len(split_by) + 1)]
-    unused = sum((F.grouping(name).cast("int") for name in split_by), F.lit(0))
-    per_visitor = cells.groupingSets(sets, *split_by, "by_who").agg(
-        (F.lit(len(split_by)) - unused).alias("level"), F.sum("n").alias("n")
-    )
+
+    def row_of(level: int) -> Column:
+        used = [F.when(F.lit(i < level), F.col(name)).alias(name) for i, name in enumerate(split_by)]
+        return F.struct(F.lit(level).alias("level"), *used)
+
+    levels = F.inline(F.array(*map(row_of, range(len(split_by) + 1))))
+    per_visitor = cells.select("by_who", "n", levels).groupBy("level", *split_by, "by_who").agg(F.sum("n").alias("n"))
     return per_visitor.groupBy("level", *split_by).agg(F.sum("n").alias("visits"), F.count("by_who").alias("visitors"))
