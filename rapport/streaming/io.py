@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rapport.operators.tasks import ROWS_PER_TASK, tasks_for
 from rapport.schemas import TABLES
 from rapport.session import exists
 
@@ -47,9 +48,11 @@ def write_updates(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | None = None, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Current rows of an upsert sink: per key, the row from the latest batch.
 
+    Rows with the same first key lie in one task, so sums over the other keys need no further shuffle.
+
     A sink no batch has written to yet reads as empty with ``schema``.
     """
     if not exists(spark, path):
@@ -57,6 +60,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(path)
+    stored = stored.repartition(tasks_for(stored, rows_per_task), keys[0])
     values = [c for c in stored.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
     return stored.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rapport.functions import ntz_literal
 from rapport.jobs import output_dir
 from rapport.operators.ranking import top_k_per_group
+from rapport.operators.tasks import ROWS_PER_TASK
 from rapport.plans import history as hp
 from rapport.plans import sequences as sq
 from rapport.sinks.tables import read_current, write_next
@@ -54,11 +55,13 @@ def stream_dedupe_access_logs(spark: SparkSession, root: str, out: str | None =
     return land_distinct_visits(spark, root, base)
 
 
-def _upsert_aggregate(spark: SparkSession, agg: DataFrame, base: str, keys: list[str]) -> DataFrame:
+def _upsert_aggregate(
+    spark: SparkSession, agg: DataFrame, base: str, keys: list[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     path = f"{base}/table"
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_updates(df, bid, path))
     run_to_end(writer, _checkpoint(base))
-    return read_latest(spark, path, keys, agg.schema)
+    return read_latest(spark, path, keys, agg.schema, rows_per_task)
 
 
 def stream_page_visit_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -168,7 +171,8 @@ def stream_sliding_top_pages(spark: SparkSession, root: str, out: str | None = N
     """
     base = output_dir(spark, "stream_sliding", out)
     visits = stream_table(spark, root, "access_logs").where(F.col("access_time").isNotNull()).dropDuplicates(["access_id"])
-    hourly = _upsert_aggregate(spark, _hourly(visits), base, ["what_page", "window_start"])
+    # Each hour counts in 24 windows, so tasks take fewer of them.
+    hourly = _upsert_aggregate(spark, _hourly(visits), base, ["what_page", "window_start"], ROWS_PER_TASK // 4)
     spread = hourly.select(
         "what_page",
         F.explode(F.sequence(F.lit(0), F.lit(23))).alias("back"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rapport.plans import visits
+from rapport.streaming.io import read_latest
 
 
 @pytest.fixture()
@@ -39,3 +40,12 @@ def test_monthly_report_deals_visitors_out(spark, log, capsys):
     assert tasks_by_visitor(report, capsys) == {"3"}
     total = report.where("level = 0").first()
     assert (total["visits"], total["visitors"]) == (250_000, 5000)
+
+
+def test_latest_rows_of_a_key_share_one_of_many_tasks(spark, scratch):
+    rows = spark.range(400).selectExpr("id % 40 AS page", "id AS hour", "1 AS visits")
+    rows.write.parquet(f"{scratch}/batch_id=0")
+    latest = read_latest(spark, scratch, ["page", "hour"], rows_per_task=100)
+    parts = latest.select("page", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == 40
+    assert latest.rdd.getNumPartitions() == 4
