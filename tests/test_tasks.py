@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rapport.plans import visits
+from rapport.plans import learning, visits
 from rapport.streaming.io import read_latest
 
 
@@ -42,6 +42,13 @@ def test_monthly_report_deals_visitors_out(spark, log, capsys):
     assert (total["visits"], total["visitors"]) == (250_000, 5000)
 
 
+def test_activity_features_deal_visitors_out(log):
+    features = learning.activity_features(log)
+    assert features.rdd.getNumPartitions() == 3
+    row = features.where("by_who = 1").first()
+    assert (row["visits"], row["distinct_pages"], row["active_days"]) == (50, 50, 40)
+
+
 def test_latest_rows_of_a_key_share_one_of_many_tasks(spark, scratch):
     rows = spark.range(400).selectExpr("id % 40 AS page", "id AS hour", "1 AS visits")
     rows.write.parquet(f"{scratch}/batch_id=0")
