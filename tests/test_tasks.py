@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -49,6 +50,13 @@ def test_activity_features_deal_visitors_out(log):
     assert (row["visits"], row["distinct_pages"], row["active_days"]) == (50, 50, 40)
 
 
+def test_churn_model_deals_visitors_out(spark, log, capsys):
+    late = log.where("by_who % 2 = 0 OR access_time < '2026-04-01'")
+    friends = spark.createDataFrame([(1, 2), (2, 1), (1, 1), (1, 2)], "person_id long, my_friend long")
+    scores, _ = learning.inactivity_churn_model(late, friends, dt.datetime(2026, 4, 20))
+    assert tasks_by_visitor(scores, capsys) == {str(-(-late.count() // 100_000))}
+
+
 def test_latest_rows_of_a_key_share_one_of_many_tasks(spark, scratch):
     rows = spark.range(400).selectExpr("id % 40 AS page", "id AS hour", "1 AS visits")
     rows.write.parquet(f"{scratch}/batch_id=0")
