@@ -8,7 +8,10 @@ are checked by intersecting the sorted shingle arrays.
 
 Large groups of near copies are first linked through a few leaders; after
 that only pairs from different groups are compared.  That leaves the groups
-the same, since a link inside a group changes nothing.
+the same, since a link inside a group changes nothing.  Sets that then still
+meet many others are dealt out again by the shingles that are rarest among them:
+what most of a large group shares then brings no sets together that have too
+little else in common.
 """
 
 from __future__ import annotations
@@ -32,9 +35,15 @@ PERCENT = 75
 # 64-bit words of the signature that rows of tiles carry. Pairs that pass it are held against wider
 # ones, which have two to four bits for each shingle.
 SIGNATURE_WORDS = 8
+# Bytes of text whose words are hashed at once; this takes some 100 bytes of memory for each.
+HASHED_BYTES = 512 << 10
 # So many of the most frequent shingles are sorted last. This bounds a broadcast and decides how
 # much is compared, never what is found: any common order gives the same links.
 FREQUENT = 1 << 17
+# Where a set meets more than so many of other groups in a tile, on average, those that may share KIN percent
+# with a leader are dealt out again. Both decide how much is compared, never what is found.
+CROWDED = 32
+KIN = 50
 # Sets are compared with so many leaders before all pairs of different groups are.
 LEADERS = 2
 # Rows of tiles know so many shingles that their set shared before. A pair that has one of them in common
@@ -47,10 +56,9 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            data, offsets = content(block.column("text"))
-            row, hashes = shingle_hashes(data, offsets)
-            hashes, _ = distinct_by_row(row, hashes, len(offsets) - 1)
-            found, counts = np.unique(hashes, return_counts=True)
+            texts = [part.column("text") for part in blocks(iter([block]), "text", HASHED_BYTES)]
+            hashes = [distinct_by_row(*shingle_hashes(*content(part)), len(part))[0] for part in texts]
+            found, counts = np.unique(np.concatenate(hashes), return_counts=True)
             often = counts > 1
             yield pa.record_batch([pa.array(found[often].astype(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
@@ -84,7 +92,7 @@ def describe_sets(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, ranks = shared.value
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", HASHED_BYTES):
             data, offsets = content(block.column("text"))
             rows = block.num_rows
             hashes, starts = distinct_by_row(*shingle_hashes(data, offsets), rows)
@@ -126,13 +134,13 @@ def texts_by_set(squeezed: DataFrame) -> DataFrame:
     return squeezed.select("squeezed").mapInArrow(run, "`set` long, squeezed binary")
 
 
-def within_bound(n_a: Column, n_b: Column, differ: Column) -> Column:
+def within_bound(n_a: Column, n_b: Column, differ: Column, percent: int = PERCENT) -> Column:
     """Whether two sets can still reach the threshold, by their sizes and the bits in which their signatures differ.
 
     Every such bit is at least one shingle that only one of the sets has.
     """
     sizes = 100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)
-    return sizes & ((100 + PERCENT) * differ <= (100 - PERCENT) * (n_a + n_b))
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b))
 
 
 def enough_left(a: str, b: str) -> Column:
@@ -150,7 +158,7 @@ def may_link(a: str, b: str) -> Column:
     return within_bound(F.col(f"{a}.n"), F.col(f"{b}.n"), sum(map(F.bit_count, words)))
 
 
-def may_link_wide(a: str, b: str) -> Column:
+def may_link_wide(a: str, b: str, percent: int = PERCENT) -> Column:
     """The bound by the wide signatures; sets of similar sizes have equally long ones, or one is twice as long."""
     wide_a, wide_b = F.col(f"{a}.wide"), F.col(f"{b}.wide")
     words = F.least(F.size(wide_a), F.size(wide_b))
@@ -162,7 +170,7 @@ def may_link_wide(a: str, b: str) -> Column:
         return F.when(F.size(wide) == words, wide).otherwise(xor(F.slice(wide, 1, words), F.slice(wide, words + 1, words)))
 
     differ = F.aggregate(xor(folded(wide_a), folded(wide_b)), F.lit(0), lambda total, word: total + F.bit_count(word))
-    return within_bound(F.col(f"{a}.n"), F.col(f"{b}.n"), differ)
+    return within_bound(F.col(f"{a}.n"), F.col(f"{b}.n"), differ, percent)
 
 
 def linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -195,15 +203,53 @@ def groups_of(links: DataFrame) -> DataFrame:
     return connected_components(links.toDF("person_id", "my_friend")).toDF("set", "group")
 
 
+def size_band(n: Column) -> Column:
+    """Similar sets are in the same band or in neighbouring ones."""
+    return F.floor(F.log(n) / F.lit(float(np.log(100 / PERCENT)))).cast("int")
+
+
+def tiles_by_rarity(texts: DataFrame) -> DataFrame:
+    """Tiles of some sets among themselves, with their rarest shingles first: ``shingle``, ``band``, ``set``, ``n``, ``left``.
+
+    ``texts`` has one compressed text for each ``set``. Shingles are negative,
+    so that these tiles stay apart from those in the order of all sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                lists = pa.array([~hashes.astype(np.int64) for hashes in _shingles(part.column("squeezed"))], pa.list_(pa.int64()))
+                yield pa.record_batch([part.column("set"), lists], ["set", "shingles"])
+
+    lists = texts.select("set", "squeezed").mapInArrow(run, "`set` long, shingles array<long>")
+    entries = lists.select("set", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    held = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # Shingles that only one set has come first and bring nothing together.
+    from_here = Window.partitionBy("set").orderBy("sets", "shingle").rowsBetween(0, Window.unboundedFollowing)
+    tiles = entries.join(held, "shingle").withColumn("left", F.count(F.lit(1)).over(from_here)).where(100 * F.col("left") >= PERCENT * F.col("n"))
+    tiles = tiles.select("shingle", size_band(F.col("n")).alias("band"), "set", "n", "left")
+    # Sets that can't reach the threshold even with the smallest one there leave the tile.
+    nearby = Window.partitionBy("shingle").orderBy("band").rangeBetween(-1, 1)
+    tiles = tiles.withColumn("least", F.min("n").over(nearby))
+    return tiles.where((100 + PERCENT) * F.col("left") >= PERCENT * (F.col("n") + F.col("least"))).drop("least")
+
+
 def meetings(tiles: DataFrame) -> DataFrame:
-    """Pairs of sets (``a``, ``b``) of different groups that share a tile and may be similar; few are listed twice."""
-    in_order = Window.partitionBy("set").orderBy(F.desc("left"))
+    """Pairs of sets (``a``, ``b``) of different groups that share a tile and may be similar; few are listed twice.
+
+    Two sets with a true ``crowd`` don't meet: tiles by rarity, in which it is false, bring them together.
+    """
+    crowd = F.col("crowd") if "crowd" in tiles.columns else F.lit(False)
+    tiles = tiles.withColumn("crowd", crowd)
+    in_order = Window.partitionBy("set", F.col("shingle") < 0).orderBy(F.desc("left"))
     tiles = tiles.withColumn("earlier", F.array(*(F.lag("shingle", i).over(in_order) for i in range(1, EARLIER + 1))))
     # Both sides are the same rows, dealt out once. The larger set, by its band, is on the left.
-    whole = F.struct("set", "group", "n", "left", "band", "signature", "earlier")
+    whole = F.struct("set", "group", "n", "left", "band", "signature", "earlier", "crowd")
     met = tiles.select("shingle", whole.alias("x")).join(tiles.select("shingle", whole.alias("y")), "shingle")
     bands = F.col("x.band") - F.col("y.band")
     met = met.where((F.col("x.group") != F.col("y.group")) & ((bands == 1) | ((bands == 0) & (F.col("x.set") < F.col("y.set")))))
+    met = met.where(~(F.col("x.crowd") & F.col("y.crowd")))
     before = F.coalesce(F.arrays_overlap("x.earlier", "y.earlier"), F.lit(False))
     met = met.where(enough_left("x", "y") & may_link("x", "y") & ~before)
     return met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b"))
@@ -228,38 +274,63 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     others = Window.partitionBy("shingle").orderBy("set")
     tiles = sets.select("set", "n", F.posexplode("first").alias("place", "shingle"))
     tiles = tiles.withColumn("other", F.coalesce(F.lag("set").over(others), F.lead("set").over(others))).where("other IS NOT NULL")
-    band = F.floor(F.log("n") / F.lit(float(np.log(100 / PERCENT)))).cast("int")
-    tiles = stored(tiles.select("shingle", band.alias("band"), "set", "n", (F.col("n") - F.col("place")).alias("left")), "tiles")
+    tiles = stored(tiles.select("shingle", size_band(F.col("n")).alias("band"), "set", "n", (F.col("n") - F.col("place")).alias("left")), "tiles")
 
     squeezed = squeeze(texts)
 
+    def texts_of_sets(members: DataFrame) -> DataFrame:
+        keys = members.join(sets.select("set", "key"), "set").select(F.col("key").alias("_key")).distinct()
+        return texts_by_set(squeezed.join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi"))
+
     def texts_of(pairs: DataFrame) -> DataFrame:
-        members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "key"), "set")
-        keys = members.select(F.col("key").alias("_key")).distinct()
-        read = squeezed.join(keys, F.col("key").eqNullSafe(F.col("_key")), "left_semi")
-        return stored(texts_by_set(read), "paired_texts")
+        return stored(texts_of_sets(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()), "paired_texts")
 
-    def near(pairs: DataFrame) -> DataFrame:
+    def near(pairs: DataFrame, percent: int = PERCENT) -> DataFrame:
         whole = F.struct("n", "wide")
         a = sets.select(F.col("set").alias("a"), whole.alias("x"))
         b = sets.select(F.col("set").alias("b"), whole.alias("y"))
-        return pairs.join(a, "a").join(b, "b").where(may_link_wide("x", "y")).select("a", "b")
-
-    # Everybody against the leaders that they share the most tiles with, of their size or the next smaller one.
-    leaders = tiles.groupBy("shingle", "band").agg(F.min(F.struct("set", "n", "left")).alias("y"))
-    wide = tiles.select("shingle", F.struct("set", "n", "left").alias("x"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
-    stars = wide.join(leaders, ["shingle", "band"]).where((F.col("x.set") != F.col("y.set")) & enough_left("x", "y"))
-    stars = stars.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-    stars = top_k_per_group(stars, ["a"], [F.desc("shared"), F.col("b")], LEADERS)
-    pairs = stored(near(stars.select("a", "b")), "pairs")
-    links = stored(linked(pairs, texts_of(pairs)), "links")
+        return pairs.join(a, "a").join(b, "b").where(may_link_wide("x", "y", percent)).select("a", "b", may_link_wide("x", "y").alias("close"))
+
+    def through_leaders(tiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Links, and looser pairs, to the leaders that a set shares the most tiles with, of its size or the next smaller one.
+
+        A leader has few shingles before the shared one. Where the rarest come
+        first, it is close to most of a group of near copies.
+        """
+        first = F.struct((F.col("n") - F.col("left")).alias("before"), "set", "n", "left")
+        leaders = tiles.groupBy("shingle", "band").agg(F.min(first).alias("y"))
+        wide = tiles.select("shingle", F.struct("set", "n", "left").alias("x"), F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+        stars = wide.join(leaders, ["shingle", "band"]).where((F.col("x.set") != F.col("y.set")) & enough_left("x", "y"))
+        stars = stars.groupBy(F.col("x.set").alias("a"), F.col("y.set").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
+        stars = top_k_per_group(stars, ["a"], [F.desc("shared"), F.col("b")], LEADERS)
+        kin = stored(near(stars.select("a", "b"), KIN), "pairs")
+        pairs = kin.where("close").select("a", "b")
+        return stored(linked(pairs, texts_of(pairs)), "links"), kin.select(F.explode(F.array("a", "b")).alias("set"))
+
+    def with_groups(tiles: DataFrame) -> DataFrame:
+        return tiles.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+
+    links, kin = through_leaders(tiles)
     groups = stored(groups_of(links), "groups")
 
+    members = with_groups(tiles).groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("sets"))
+    members = members.groupBy("shingle").agg(F.sum("sets").alias("sets"), F.sum(F.col("sets") * F.col("sets")).alias("inside"))
+    crowded = members.where(F.col("sets") * F.col("sets") - F.col("inside") > CROWDED * F.col("sets")).select("shingle")
+    crowd = tiles.join(crowded, "shingle", "left_semi").select("set").distinct().join(kin, "set", "left_semi")
+    crowd = stored(crowd, "crowd")
+    tiles = tiles.withColumn("crowd", F.lit(False))
+    if not crowd.isEmpty():
+        again = stored(tiles_by_rarity(texts_of_sets(crowd).join(crowd, "set", "left_semi").dropDuplicates(["set"])), "tiles")
+        tiles = tiles.drop("crowd").join(crowd.withColumn("crowd", F.lit(True)), "set", "left").fillna(False, ["crowd"])
+        tiles = tiles.unionByName(again.withColumn("crowd", F.lit(False)))
+        links = links.unionByName(through_leaders(again)[0])
+        groups = stored(groups_of(links), "groups")
+
     # Then pairs from different groups in tiles that hold several.
-    placed = tiles.join(groups, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    placed = with_groups(tiles)
     mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     placed = placed.join(mixed.select("shingle"), "shingle", "left_semi").join(sets.select("set", "signature"), "set")
-    pairs = stored(near(meetings(placed).distinct()), "pairs")
+    pairs = stored(near(meetings(placed).distinct()).select("a", "b"), "pairs")
     if not pairs.isEmpty():
         more = stored(linked(pairs, texts_of(pairs)), "more_links")
         groups = groups_of(links.unionByName(more))

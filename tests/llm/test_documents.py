@@ -201,6 +201,20 @@ def test_similar_documents_meet_once(spark):
     assert jaccard_join.meetings(tiles).collect() == [(1, 2)]
 
 
+def test_sets_just_below_the_threshold_do_not_meet_a_large_group(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join([*words[: 4 * i], f"near{i}", *words[4 * i + 1 :]]) for i in range(1, 41)]
+    # A run of 25 other words leaves 167 of 196 shingles; the threshold takes 168.
+    far = [" ".join([*words[: 4 * i], *(f"far{i}-{k}" for k in range(25)), *words[4 * i + 25 :]]) for i in range(1, 41)]
+    met = []
+    meetings = jaccard_join.meetings
+    monkeypatch.setattr(jaccard_join, "meetings", lambda tiles: met.append(meetings(tiles).distinct().count()) or meetings(tiles))
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), *near, *far])), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {i: 0 if i <= 40 else i for i in range(81)}
+    assert met == [0]
+
+
 def test_similar_documents_with_signatures_of_different_lengths(spark):
     words = [f"w{i}" for i in range(1100)]
     texts = [" ".join(words[:n]) for n in (1100, 1000, 830, 700)] + [" ".join(words[::-1])]
