@@ -35,7 +35,7 @@ PERCENT = 75
 # 64-bit words of the signature that rows of tiles carry. Pairs that pass it are held against wider
 # ones, which have two to four bits for each shingle.
 SIGNATURE_WORDS = 8
-# Bytes of text whose words are hashed at once; this takes some 100 bytes of memory for each.
+# Bytes of text whose words are hashed at once; this takes dozens of bytes of memory for each.
 HASHED_BYTES = 512 << 10
 # So many of the most frequent shingles are sorted last. This bounds a broadcast and decides how
 # much is compared, never what is found: any common order gives the same links.

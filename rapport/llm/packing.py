@@ -24,6 +24,8 @@ from rapport.llm.places import PARTS, running_total
 from rapport.llm.text import blocks, keep_one
 from rapport.session import new_work_dir
 
+# Bytes of text that are cut into words at once; as Python strings these take some 15 times the room.
+CUT_BYTES = 256 << 10
 # Words whose ids a Python worker remembers before it starts afresh.
 CACHE_WORDS = 500_000
 # Letters between ASCII marks other than the apostrophe: tokenizers cut here in any case.
@@ -195,7 +197,7 @@ def tokenize_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = keep_one(WordTokenizer, shared.value)
-        for block in blocks(batches, "text"):
+        for block in blocks(batches, "text", CUT_BYTES):
             rows, starts, ids = [], [], []
             for row, found in enumerate(tokenizer.encode([t or "" for t in block.column("text").to_pylist()])):
                 found += end
