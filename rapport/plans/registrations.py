Double registrations: send a name once for each character, not three times

Symptom: likely_double_registrations shuffled 258 MB for 203,074 profiles, nearly all of it shortened and reordered forms of names.
Evidence: each place in a name made three rows (character added, replaced, swapped), 9.2 million in all, though names one slip apart always leave the same text once a character is left out.
Fix: each place makes one row, the text without that character; the kind of slip is told afterwards, among the few rows that share a text, without another shuffle.
Effect: at 1 GB of input CPU 1323 -> 1396 s, shuffle 3.37 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 338 MB; at 6 GB of input CPU 3025 -> 2359 s, shuffle 23.23 -> 14.13 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 237 -> 306 MB; with hot keys, at 1 GB of input CPU 1431 -> 1439 s, shuffle 3.37 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 338 MB.

@@ -10,41 +10,43 @@ from rapport.operators.iterate import materialize
 from rapport.plans.graph import connected_components
 
 
-def _slips(name: Column, place: Column) -> Column:
-    """What a name looks like around a slip at ``place``; at place 0, the name itself.
-
-    Names with an equal entry are at most one slip apart: ``other`` leaves a
-    replaced character out, ``swap`` puts two neighbours in order, and ``less``
-    is the name that one character was added to, which is an entry of its own.
-    """
-    size = F.char_length(name)
-    before, after = F.substring(name, F.lit(1), F.greatest(place - 1, F.lit(0))), F.substring(name, place + 1, size)
-    here, following = F.substring(name, place, F.lit(1)), F.substring(name, place + 1, F.lit(1))
-    ordered = F.concat(before, F.least(here, following), F.greatest(here, following), F.substring(name, place + 2, size))
-
-    def entry(kind: str, at: Column, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), at.alias("at"), text.alias("text"))
-
-    inside = F.array(entry("less", F.lit(0), F.concat(before, after)), entry("other", place, F.concat(before, after)), entry("swap", place, ordered))
-    return F.when(place == 0, F.array(entry("less", F.lit(0), name))).when(place == size, F.slice(inside, 1, 2)).otherwise(inside)
+def _without(name: Column, place: Column) -> Column:
+    """The name without its character at ``place``; at place 0, the whole name."""
+    return F.when(place == 0, name).otherwise(
+        F.concat(F.substring(name, F.lit(1), place - 1), F.substring(name, place + 1, F.char_length(name)))
+    )
 
 
 def near_name_links(owners: DataFrame) -> DataFrame:
     """Links ``(a, b)`` that connect the owners of all names one slip apart.
 
-    ``owners`` has different ``name``s with an ``owner`` each.  Names with an
-    equal entry are linked to the first of them, not pair by pair; those that
-    one character was added to are linked to the name without it.
+    ``owners`` has different ``name``s with an ``owner`` each.  Names one slip
+    apart are equal once a character is left out of one or both of them.  Of
+    the names that leave the same text:
+
+    * the text itself, if it is a name, is one character short of all others;
+    * those that left a character out at the same place differ in it only;
+    * those that left the same character out at neighbouring places have it
+      swapped with its neighbour.
+
+    Each is linked to one other name of its kind, not pair by pair.
     """
     places = owners.select("name", "owner", F.explode(F.sequence(F.lit(0), F.char_length("name"))).alias("place"))
-    entries = places.select("owner", "place", F.explode(_slips(F.col("name"), F.col("place"))).alias("slip"))
-    # Two 64-bit hashes stand for the entry, so that long names don't travel once for each character.
-    key = [F.xxhash64("slip.kind", "slip.at", "slip.text").alias("key"), F.xxhash64("slip.text", "slip.at", "slip.kind").alias("key2")]
-    leads = (F.col("place") == 0) | (F.col("slip.kind") != "less")
-    entries = entries.select("owner", *key, F.when(leads, F.col("owner")).alias("leader"))
-    # Few names share an entry: no more than there are characters and places to put one.
-    together = Window.partitionBy("key", "key2")
-    return entries.select(F.col("owner").alias("a"), F.min("leader").over(together).alias("b")).where("a != b")
+    text = _without(F.col("name"), F.col("place"))
+    # Hashes of 96 bits stand for the text, so that long names don't travel once for each character.
+    key = [F.xxhash64(text).alias("key"), F.hash(text).alias("key2")]
+    shortened = places.select("owner", "place", F.substring("name", F.col("place"), F.lit(1)).alias("left_out"), *key)
+    # Few names leave the same text: no more than there are characters and places to put one.
+    alike = Window.partitionBy("key", "key2")
+    whole = F.min(F.when(F.col("place") == 0, F.col("owner"))).over(alike)
+    shortened = shortened.select("*", whole.alias("whole"), F.min("owner").over(alike).alias("low"), F.max("owner").over(alike).alias("high"))
+    # Most texts are left by one name only. The others lie together already, so nothing travels again.
+    shared = shortened.where("low < high")
+    replaced = F.min("owner").over(Window.partitionBy("key", "key2", "place"))
+    before = Window.partitionBy("key", "key2", "left_out").orderBy("place")
+    swapped = F.when(F.lag("place").over(before) == F.col("place") - 1, F.lag("owner").over(before))
+    linked = shared.select(F.col("owner").alias("a"), F.coalesce("whole", replaced).alias("near"), swapped.alias("swapped"))
+    return linked.select("a", F.explode(F.array("near", "swapped")).alias("b")).where("a != b")
 
 
 def likely_double_registrations(profiles: DataFrame) -> DataFrame:

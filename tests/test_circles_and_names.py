@@ -105,6 +105,25 @@ def test_double_registrations(spark):
     assert set(map(tuple, got)) == plain_groups(rows) and len(got) == len(set(got))
 
 
+def test_slips_among_few_letters(spark):
+    """Invented names of few letters, with runs of equal ones: small sets apart from each other, so that single links count."""
+    pick = random.Random(3)
+    rows = []
+    for mark in range(150):
+        names = {"".join(pick.choice("abc") for _ in range(pick.randint(1, 6))) for _ in range(4)}
+        rows += [(len(rows) + i, chr(0x4E00 + mark) * 3 + name) for i, name in enumerate(sorted(names))]
+    rows.append((None, rows[0][1] + "x"))
+    got = registrations.likely_double_registrations(spark.createDataFrame(rows, "person_id long, name string")).collect()
+    assert set(map(tuple, got)) == plain_groups(rows[:-1])
+
+
+def test_name_travels_once_for_each_character(spark):
+    owners = spark.createDataFrame([("anna", 1), ("nana", 2)], "name string, owner long")
+    plan = registrations.near_name_links(owners)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.partition("Exchange")[2].count("Generate") == 1  # one row for each place, not several
+
+
 def test_double_registrations_of_sample(spark, tables_root):
     path = f"{tables_root}/profiles.parquet"
     rows = [(r["person_id"], r["name"]) for r in pq.read_table(path, columns=["person_id", "name"]).to_pylist()]
