@@ -52,7 +52,11 @@ EARLIER = 3
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """The most frequent shingles of all texts, rarest first."""
+    """The most frequent shingles of all texts, rarest first.
+
+    Only repeats within a block of texts are counted.  In many texts, a
+    shingle of dozens has few such repeats, so a single one is enough.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -62,7 +66,7 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
             often = counts > 1
             yield pa.record_batch([pa.array(found[often].astype(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
-    counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n > 8")
+    counts = texts.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     rows = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).select("shingle").toArrow()
     return rows.column(0).to_numpy().astype(np.uint64)[::-1]
 

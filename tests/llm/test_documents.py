@@ -300,3 +300,9 @@ def test_languages_of_held_out_documents(spark, docs, rows, empty):
     assert all((r.lang_pred == "und") == (not re.search(r"[^\W\d_]", r.text or "")) for r in got)
     assert language_id.sample_texts(empty) == {}
     assert language_id.identify_languages(empty, {}).count() == 0
+
+
+def test_rarely_repeated_shingles_come_last(spark):
+    """A shingle of many texts has few repeats in each block of them."""
+    texts = spark.createDataFrame([("one two three four five",), ("One two three four five",), ("six seven eight nine ten",)], "text string")
+    assert len(jaccard_join.frequent_shingles(texts.coalesce(1))) == 1
